@@ -87,48 +87,52 @@ def behaviour_metrics_from_classified(purchases: DataFrame, classified: DataFram
 
 
 def purchase_review_pairs(purchases: DataFrame, reviews: DataFrame, keyword: str = "good",
-                          rows_per_task: int = 1_000_000, max_hot_keys: int = 10_000) -> DataFrame:
+                          pairs_per_task: int = 2_000_000, max_buckets: int = 4096,
+                          max_hot_keys: int = 10_000) -> DataFrame:
     """Every pairing of a purchase line with a review of the same customer.
 
-    The output of a customer is ``P*R`` rows, so one busy customer can dwarf
-    everyone else. Customers whose purchase side exceeds ``rows_per_task``
-    lines are split: their purchase lines are spread over ``ceil(P /
-    rows_per_task)`` salt buckets by a hash of the row, and their reviews are
-    copied once into each bucket, so every task joins a bounded slice. The hot
-    customers are found with one aggregate; at most ``max_hot_keys`` of them
-    (the largest) are salted, which is a fixed bound on what is broadcast.
-    Customers beyond that bound join unsalted and still correctly.
+    A customer with ``P`` lines and ``R`` reviews yields ``P*R`` rows, so one
+    busy customer can dwarf everyone else. Three things keep this bounded:
+
+    * Reviews are first reduced to ``(customer, flag, copies)``, at most three
+      rows per customer, so the join never carries review text and each
+      purchase line meets at most three review rows; the copies are expanded
+      only after the join, in the task that holds the purchase line.
+    * Customers whose pair count exceeds ``pairs_per_task`` are salted: their
+      purchase lines are spread over ``min(ceil(P*R / pairs_per_task),
+      max_buckets)`` buckets by a hash of the row, and their (tiny) review
+      summary is copied into every bucket, so no single task generates the
+      output of a hot customer alone.
+    * The hot customers are found from one-row-per-customer counts; at most
+      ``max_hot_keys`` of them (the busiest) are collected, a fixed bound.
+      Customers beyond that bound join unsalted, still exactly.
     """
     p = purchases.where(F.col("customer_id").isNotNull()).select("customer_id", "quantity", "unit_price")
-    r = keyed_reviews(reviews, keyword).where(F.col("customer_id").isNotNull())
+    # Reviews reduced before the join; checkpointed so the text is tokenised once.
+    r = (keyed_reviews(reviews, keyword).where(F.col("customer_id").isNotNull())
+         .groupBy("customer_id", "positive_review").agg(F.count(F.lit(1)).alias("copies"))
+         .checkpoint(eager=True))
 
     spark = purchases.sparkSession
-    hot_rows = (
-        p.groupBy("customer_id").agg(F.count(F.lit(1)).alias("lines"))
-        .where(F.col("lines") > rows_per_task)
-        .orderBy(F.col("lines").desc())
-        .limit(max_hot_keys)
-        .collect()
-    )
-    if not hot_rows:
-        return p.join(r, "customer_id", "inner").select("customer_id", "quantity", "unit_price", "positive_review")
-
-    hot = spark.createDataFrame(
-        [(row["customer_id"], -(-row["lines"] // rows_per_task)) for row in hot_rows],
-        "customer_id int, buckets int",
-    )
-    hot = F.broadcast(hot)
-    salted_p = (
-        p.join(hot, "customer_id", "left")
-        .withColumn("salt", F.when(F.col("buckets").isNull(), F.lit(0)).otherwise(
-            F.pmod(F.xxhash64("quantity", "unit_price", F.spark_partition_id(),
-                              F.monotonically_increasing_id()), F.col("buckets")).cast("int")))
-        .drop("buckets")
-    )
-    salted_r = (
-        r.join(hot, "customer_id", "left")
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("buckets"), F.lit(1)) - 1)))
-        .drop("buckets")
-    )
-    return salted_p.join(salted_r, ["customer_id", "salt"], "inner").select(
-        "customer_id", "quantity", "unit_price", "positive_review")
+    per_customer = (p.groupBy("customer_id").agg(F.count(F.lit(1)).alias("lines"))
+                    .join(r.groupBy("customer_id").agg(F.sum("copies").alias("reviews")), "customer_id"))
+    hot_rows = (per_customer.select("customer_id", (F.col("lines") * F.col("reviews")).alias("pairs"))
+                .where(F.col("pairs") > pairs_per_task)
+                .orderBy(F.col("pairs").desc()).limit(max_hot_keys).collect())
+
+    if hot_rows:
+        hot = F.broadcast(spark.createDataFrame(
+            [(row["customer_id"], int(min(-(-row["pairs"] // pairs_per_task), max_buckets))) for row in hot_rows],
+            "customer_id int, buckets int"))
+        salt = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.col("buckets")).cast("int")
+        p = (p.join(hot, "customer_id", "left")
+             .withColumn("salt", F.when(F.col("buckets").isNull(), F.lit(0)).otherwise(salt)).drop("buckets"))
+        r = (r.join(hot, "customer_id", "left")
+             .withColumn("salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("buckets"), F.lit(1)) - 1)))
+             .drop("buckets"))
+        keys = ["customer_id", "salt"]
+    else:
+        keys = ["customer_id"]
+    joined = p.join(r, keys, "inner")
+    return joined.select("customer_id", "quantity", "unit_price", "positive_review",
+                         F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("_copy")).drop("_copy")
