@@ -71,3 +71,33 @@ def current_metrics(spark: SparkSession, out_uri: str) -> DataFrame:
     totals = (updates.withColumn("_rank", F.row_number().over(latest)).where("_rank = 1")
               .where((F.col("purchase_lines") > 0) & (F.col("num_reviews") > 0)))
     return metrics_from_totals(totals)
+
+
+def _insert_batch(table_uri: str):
+    from shopsight.sinks.warehouse import insert_if_absent
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        ready = batch.where((F.col("purchase_lines") > 0) & (F.col("num_reviews") > 0))
+        insert_if_absent(batch.sparkSession, metrics_from_totals(ready), table_uri, f"stream-{batch_id}")
+    return write
+
+
+def start_new_customer_inserts(spark: SparkSession, purchase_uri: str, review_uri: str, table_uri: str,
+                               checkpoint_uri: str, keyword: str = "good", files_per_trigger: int = 1,
+                               available_now: bool = True):
+    """Insert each customer into the warehouse table in the batch where it first has both
+    purchases and reviews, with its metrics as of that batch.
+
+    Stored rows are never updated: later batches skip customers the table
+    already holds. Each batch inserts into its own partition, replaced if the
+    batch is replayed after a restart, so no customer is inserted twice.
+    """
+    purchases = (spark.readStream.schema(PURCHASE_STREAM_SCHEMA)
+                 .option("maxFilesPerTrigger", files_per_trigger).parquet(purchase_uri))
+    reviews = (spark.readStream.schema(REVIEW_STREAM_SCHEMA)
+               .option("maxFilesPerTrigger", files_per_trigger).parquet(review_uri))
+    writer = (customer_totals_stream(purchases, reviews, keyword).writeStream.outputMode("update")
+              .option("checkpointLocation", checkpoint_uri).foreachBatch(_insert_batch(table_uri)))
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
