@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from shopsight.functions.money import line_amount
 from shopsight.operators.reviews import keyed_reviews, review_counts_by_customer
+from shopsight.workspace import reliable_checkpoint
 
 METRICS_COLUMNS = ("customer_id", "amount_spent", "num_positive_reviews", "num_reviews")
 
@@ -109,9 +110,9 @@ def purchase_review_pairs(purchases: DataFrame, reviews: DataFrame, keyword: str
     """
     p = purchases.where(F.col("customer_id").isNotNull()).select("customer_id", "quantity", "unit_price")
     # Reviews reduced before the join; checkpointed so the text is tokenised once.
-    r = (keyed_reviews(reviews, keyword).where(F.col("customer_id").isNotNull())
-         .groupBy("customer_id", "positive_review").agg(F.count(F.lit(1)).alias("copies"))
-         .checkpoint(eager=True))
+    r = reliable_checkpoint(
+        keyed_reviews(reviews, keyword).where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id", "positive_review").agg(F.count(F.lit(1)).alias("copies")))
 
     spark = purchases.sparkSession
     per_customer = (p.groupBy("customer_id").agg(F.count(F.lit(1)).alias("lines"))

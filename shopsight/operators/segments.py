@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from shopsight.functions.money import line_amount
 from shopsight.operators.reviews import review_counts_by_customer
+from shopsight.workspace import reliable_checkpoint
 
 
 def _signed_log(c):
@@ -35,7 +36,7 @@ def customer_features(purchases: DataFrame, reviews: DataFrame) -> DataFrame:
 
 def customer_segments(purchases: DataFrame, reviews: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     """``(customer_id, segment, spend, lines, invoices, reviews, positive_share)`` per purchasing customer."""
-    feats = customer_features(purchases, reviews).checkpoint(eager=True)
+    feats = reliable_checkpoint(customer_features(purchases, reviews))
     scaled_in = feats.select("*", _signed_log(F.col("spend")).alias("f_spend"),
                              F.log1p("lines").alias("f_lines"), F.log1p("invoices").alias("f_invoices"),
                              F.log1p("reviews").alias("f_reviews"), F.col("positive_share").alias("f_share"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shopsight.functions.money import parse_invoice_date
 from shopsight.sources.files import SEED_PURCHASE_SCHEMA, read_typed_csv
+from shopsight.workspace import reliable_checkpoint
 
 STAGING_COLUMNS = SEED_PURCHASE_SCHEMA
 
@@ -29,7 +30,7 @@ def seed_purchase_store(spark: SparkSession, export_uri: str, store_uri: str,
               f"LOCATION '{base}/user_purchase_staging'")
     records = read_typed_csv(spark, export_uri)
     # Parse everything first: a malformed record fails here, before the insert.
-    staged = records.checkpoint(eager=True)
+    staged = reliable_checkpoint(records)
     staged.write.insertInto(f"{database}.user_purchase_staging", overwrite=True)
     parsed = parse_invoice_date("invoice_date_str")
     checked = F.when(F.col("invoice_date_str").isNotNull() & parsed.isNull(),

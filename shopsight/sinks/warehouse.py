@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from shopsight.workspace import reliable_checkpoint
 
 METRICS_SCHEMA = ("customer_id bigint, amount_spent decimal(20,4), "
                   "num_positive_reviews bigint, num_reviews bigint")
@@ -62,6 +63,6 @@ def insert_if_absent(spark: SparkSession, batch: DataFrame, uri: str, batch_id:
     fresh = _conform(batch)
     check_batch_keys(fresh)
     stored_keys = read_metrics_table(spark, uri, exclude_batch=batch_id).select("customer_id")
-    new_rows = fresh.join(stored_keys, "customer_id", "left_anti").checkpoint(eager=True)
+    new_rows = reliable_checkpoint(fresh.join(stored_keys, "customer_id", "left_anti"))
     _write_batch(new_rows, uri, batch_id)
     return new_rows

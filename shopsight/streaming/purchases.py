@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shopsight.functions.money import line_amount
 from shopsight.operators.purchases import PURCHASE_COLUMNS, quarantine_reason
 from shopsight.streaming.metrics import PURCHASE_STREAM_SCHEMA
+from shopsight.workspace import reliable_checkpoint
 
 
 def start_purchase_quarantine(spark: SparkSession, source_uri: str, out_uri: str, checkpoint_uri: str,
@@ -60,7 +61,7 @@ def _daily_batch(out_uri: str, order_col: str, max_lag_seconds: int, block_rows:
                                  F.max("invoice_date").over(within)))
         late = F.coalesce(F.col("invoice_date") < F.col("_prior") - F.expr(
             f"INTERVAL {int(max_lag_seconds)} SECONDS"), F.lit(False))
-        scored = scored.withColumn("_late", late).checkpoint(eager=True)
+        scored = reliable_checkpoint(scored.withColumn("_late", late))
         (scored.where("_late").drop("_blk", "_carry", "_prior", "_late")
          .write.mode("overwrite").parquet(f"{base}/late/batch={batch_id}"))
         (scored.where(~F.col("_late")).groupBy(F.to_date("invoice_date").alias("day"))
