@@ -11,6 +11,20 @@ from shopsight.functions.keys import review_customer_id
 from shopsight.functions.text import keyword_flag, normalize_keyword, remove_stop_words, tokenize
 
 
+def spread_text_work(reviews: DataFrame) -> DataFrame:
+    """Spread per-review text work over the cluster when the scan yields too few tasks.
+
+    Large inputs already arrive in many splits and are left alone; a small
+    table stored as one big row group would otherwise tokenise in a single
+    task. The round-robin repartition is deterministic on retry.
+    """
+    spark = reviews.sparkSession
+    slots = spark.sparkContext.defaultParallelism
+    if reviews.rdd.getNumPartitions() < slots:
+        return reviews.repartition(slots)
+    return reviews
+
+
 def classify_reviews(reviews: DataFrame, run_id: str, keyword: str = "good",
                      stop_words: tuple[str, ...] | None = None) -> DataFrame:
     """Flag each review positive when its text holds ``keyword`` as an exact token.
@@ -21,7 +35,7 @@ def classify_reviews(reviews: DataFrame, run_id: str, keyword: str = "good",
     """
     if run_id is None or run_id == "":
         raise ValueError("run_id is required")
-    return reviews.select(
+    return spread_text_work(reviews).select(
         F.col("cid"),
         keyword_flag("review_str", keyword, stop_words).alias("positive_review"),
         F.lit(run_id).alias("insert_date"),
@@ -31,7 +45,7 @@ def classify_reviews(reviews: DataFrame, run_id: str, keyword: str = "good",
 def review_tokens(reviews: DataFrame, stop_words: tuple[str, ...] | None = None) -> DataFrame:
     """Tokens of each review, before and after English stop-word removal."""
     tokens = tokenize("review_str")
-    return reviews.select(
+    return spread_text_work(reviews).select(
         "review_id",
         tokens.alias("tokens"),
         remove_stop_words(tokens, stop_words).alias("clean_tokens"),
@@ -40,7 +54,7 @@ def review_tokens(reviews: DataFrame, stop_words: tuple[str, ...] | None = None)
 
 def keyed_reviews(reviews: DataFrame, keyword: str = "good") -> DataFrame:
     """``(customer_id, positive_review)`` per review; unusable keys become NULL."""
-    return reviews.select(
+    return spread_text_work(reviews).select(
         review_customer_id("cid").alias("customer_id"),
         keyword_flag("review_str", keyword).alias("positive_review"),
     )
@@ -82,7 +96,7 @@ def keyword_review_counts(reviews: DataFrame,
     """
     kws = list(dict.fromkeys(normalize_keyword(k) for k in keywords))
     aggs = [F.count_if(keyword_flag("review_str", k)).alias(f"k{i}") for i, k in enumerate(kws)]
-    totals = reviews.agg(*aggs)
+    totals = spread_text_work(reviews).agg(*aggs)
     pairs = F.array(*[F.struct(F.lit(k).alias("keyword"), F.col(f"k{i}").alias("reviews"))
                       for i, k in enumerate(kws)])
     return totals.select(F.inline(pairs))
@@ -102,7 +116,7 @@ def review_word_counts(reviews: DataFrame, stop_words: tuple[str, ...] | None =
                     lambda t: F.struct(t.alias("token"), F.lit(0).alias("occ"), F.lit(1).alias("rev"))),
     )
     return (
-        reviews.select(F.inline(hits))
+        spread_text_work(reviews).select(F.inline(hits))
         .groupBy("token")
         .agg(F.sum("occ").cast("bigint").alias("occurrences"), F.sum("rev").cast("bigint").alias("reviews"))
     )
