@@ -16,8 +16,11 @@ def spread_text_work(reviews: DataFrame) -> DataFrame:
 
     Large inputs already arrive in many splits and are left alone; a small
     table stored as one big row group would otherwise tokenise in a single
-    task. The round-robin repartition is deterministic on retry.
+    task. The round-robin repartition is deterministic on retry. Streams are
+    left as they arrive.
     """
+    if reviews.isStreaming:
+        return reviews
     spark = reviews.sparkSession
     slots = spark.sparkContext.defaultParallelism
     if reviews.rdd.getNumPartitions() < slots:
