@@ -110,31 +110,40 @@ def decode_block(payload: bytes, states: np.ndarray, positions: np.ndarray, coun
     return out[start:]
 
 
+def id_type(tokenizer: str) -> str:
+    """The smallest little-endian integer type that holds every id of a tokenizer file."""
+    return "<u2" if vocabulary_size(tokenizer) <= 1 << 16 else "<u4"
+
+
 def encoded_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """``doc_id`` and the whole text's ids with the end id, as little-endian 32-bit integers."""
+    """``doc_id`` and the whole text's ids with the end id, as packed integers of ``id_type``."""
+    kind = np.dtype(id_type(tokenizer))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = encoder(tokenizer)
         for batch in batches:
             for part in text_slices(batch, "text"):
                 ids, counts = coder.encode(part.column("text"))
-                edges = np.concatenate([[0], np.cumsum(counts)]).tolist()
-                end = np.array([END_ID], "<u4").tobytes()
-                packed = [ids[a:b].astype("<u4").tobytes() + end for a, b in zip(edges, edges[1:])]
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(packed, pa.binary())],
+                edges = np.concatenate([[0], np.cumsum(counts + 1)])
+                packed = np.full(edges[-1], END_ID, kind)
+                is_text = np.ones(edges[-1], bool)
+                is_text[edges[1:] - 1] = False
+                packed[is_text] = ids
+                column = pa.Array.from_buffers(pa.binary(), len(counts), [
+                    None, pa.py_buffer((edges * kind.itemsize).astype(np.int32)), pa.py_buffer(packed)])
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), column],
                                                  names=["doc_id", "ids"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(encode, "doc_id long, ids binary")
 
 
-def id_frequencies(encoded: DataFrame, size: int) -> FrequencyTable:
+def id_frequencies(encoded: DataFrame, size: int, kind: str) -> FrequencyTable:
     """The frequency table of all ids; only one count for each id of the vocabulary reaches the driver."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size, np.int64)
         for batch in batches:
-            for ids in batch.column("ids"):
-                total += np.bincount(np.frombuffer(ids.as_buffer(), "<u4"), minlength=size)
+            total += np.bincount(np.frombuffer(b"".join(batch.column("ids").to_pylist()), kind), minlength=size)
         found = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], names=["id", "n"])
 
@@ -153,14 +162,17 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str) -> FrequencyTa
     """
     spark = docs.sparkSession
     encoded = written(encoded_documents(docs, tokenizer), "encoded")
-    table = id_frequencies(encoded, vocabulary_size(tokenizer))
+    kind = id_type(tokenizer)
+    table = id_frequencies(encoded, vocabulary_size(tokenizer), kind)
     spark.createDataFrame([(table.slots.tolist(),)], "slots array<long>").coalesce(1).write.parquet(f"{path}-table")
 
+    width = np.dtype(kind).itemsize
+
     def block(part: int, before: int, keys: list, packed: list, coder: tuple) -> dict:
-        raw = b"".join(packed)
-        payload, states, positions = encode_block(np.frombuffer(raw, "<u4"), coder)
-        return {"part": part, "before": before, "doc_ids": keys, "counts": [len(x) // 4 for x in packed],
-                "ids_crc32": zlib.crc32(raw), "states": states.astype("<u8").tobytes(),
+        ids = np.frombuffer(b"".join(packed), kind).astype("<u4")
+        payload, states, positions = encode_block(ids, coder)
+        return {"part": part, "before": before, "doc_ids": keys, "counts": [len(x) // width for x in packed],
+                "ids_crc32": zlib.crc32(ids), "states": states.astype("<u8").tobytes(),
                 "positions": positions.tolist(), "payload": payload}
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -172,12 +184,12 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str) -> FrequencyTa
         for batch in batches:
             for number, key, ids in zip(*(batch.column(x) for x in ("part", "doc_id", "ids"))):
                 part, raw = number.as_py(), ids.as_py()
-                if packed and held + len(raw) // 4 > BLOCK_IDS:
+                if packed and held + len(raw) // width > BLOCK_IDS:
                     yield pa.RecordBatch.from_pylist([block(part, before, keys, packed, coder)], kinds)
                     before, held, keys, packed = before + held, 0, [], []
                 keys.append(key.as_py())
                 packed.append(raw)
-                held += len(raw) // 4
+                held += len(raw) // width
         if packed:
             yield pa.RecordBatch.from_pylist([block(part, before, keys, packed, coder)], kinds)
 
