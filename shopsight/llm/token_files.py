@@ -221,11 +221,11 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                     pa.array([raw[4 * a:4 * b] for a, b in zip(edges, edges[1:])], pa.binary())],
                     names=["part", "doc_id", "inside", "ids"])
 
-    # One row for each written part, so one task can add them up.
+    # One row of two numbers for each written part: little enough to add up in one task and to broadcast.
     parts = blocks.groupBy("part").agg(F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda a, b: a + b)).alias("n"))
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = parts.select("part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("base"))
-    return (blocks.mapInArrow(unpack, "part long, doc_id long, inside long, ids binary").join(parts, "part")
+    return (blocks.mapInArrow(unpack, "part long, doc_id long, inside long, ids binary").join(F.broadcast(parts), "part")
             .select("doc_id", (F.col("base") + F.col("inside")).alias("start"), "ids"))
 
 
