@@ -26,6 +26,7 @@ from shopsight.llm.text_arrays import gather_ranges, mix, text_slices
 from shopsight.sources.tables import load_table
 
 BAND_GROWTH = 1.5
+MARKS = 8
 
 
 def size_bands(percent: int, longest: int) -> np.ndarray:
@@ -95,18 +96,31 @@ def _described(texts: DataFrame, width: int, percent: int) -> DataFrame:
     return texts.mapInArrow(describe, "doc_id long, n_shingles long, set_id long, signatures array<long>")
 
 
+def parity_marks(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """For each set, whether each of ``64 * MARKS`` cells of the domain holds an odd number of its shingles.
+
+    Each difference between two sets changes one cell, so sets differ in as many shingles as cells at least.
+    """
+    cells = 64 * MARKS
+    owner = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+    at = owner * cells + (shingles >> np.uint64(23)).astype(np.int64) % cells
+    odd = np.bincount(at, minlength=(len(offsets) - 1) * cells).astype(np.uint8) & 1
+    return np.packbits(odd).view(np.int64).reshape(-1, MARKS)
+
+
 def _shingle_sets(texts: DataFrame, width: int) -> DataFrame:
-    """``set_id`` and ``shingles`` of every text."""
+    """``set_id``, ``shingles`` and parity ``marks`` of every text."""
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch, "text"):
                 shingles, offsets = text_shingles(part.column("text"), width)
                 lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(shingles.view(np.int64)))
-                yield pa.RecordBatch.from_arrays([pa.array(set_ids(shingles, offsets).view(np.int64)), lists],
-                                                 names=["set_id", "shingles"])
+                marks = pa.array(list(parity_marks(shingles, offsets)), pa.list_(pa.int64()))
+                yield pa.RecordBatch.from_arrays([pa.array(set_ids(shingles, offsets).view(np.int64)), lists, marks],
+                                                 names=["set_id", "shingles", "marks"])
 
-    return texts.mapInArrow(collect, "set_id long, shingles array<long>")
+    return texts.mapInArrow(collect, "set_id long, shingles array<long>, marks array<long>")
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -143,24 +157,28 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     single = (sets.select("set_id", F.explode("shingles").alias("shingle")).groupBy("shingle")
               .agg(F.count("*").alias("n"), F.min("set_id").alias("set_id")).filter("n = 1")
               .groupBy("set_id").agg(F.count("*").alias("own")))
-    facts = (sets.select("set_id", F.size("shingles").alias("size")).join(single, "set_id", "left").fillna(0, ["own"])
+    facts = (sets.select("set_id", "marks", F.size("shingles").alias("size")).join(single, "set_id", "left").fillna(0, ["own"])
              .filter(100 * F.col("own") <= (100 - percent) * F.col("size")))
     members = written(members.join(facts, "set_id"), "members")
 
     links = None
+    names = ("set_id", "size", "own", "group", "marks")
     grouped = members.withColumn("group", F.col("set_id"))
     for everyone in (False, False, True):
-        left = grouped.select("signature", *(F.col(x).alias(f"{x}_a") for x in ("set_id", "size", "own", "group")))
+        left = grouped.select("signature", *(F.col(x).alias(f"{x}_a") for x in names))
         if everyone:
-            right = left.select("signature", *(F.col(f"{x}_a").alias(f"{x}_b") for x in ("set_id", "size", "own", "group")))
+            right = left.select("signature", *(F.col(f"{x}_a").alias(f"{x}_b") for x in names))
         else:
-            typical = F.min_by(F.struct("set_id", "size", "own", "group"), F.struct("own", "set_id"))
+            typical = F.min_by(F.struct(*names), F.struct("own", "set_id"))
             right = (grouped.groupBy("signature").agg(typical.alias("t"))
-                     .select("signature", *(F.col(f"t.{x}").alias(f"{x}_b") for x in ("set_id", "size", "own", "group"))))
+                     .select("signature", *(F.col(f"t.{x}").alias(f"{x}_b") for x in names)))
         # At best the sets share all but their own shingles, and together hold the larger set and the other's own.
         both = F.least(F.col("size_a") - F.col("own_a"), F.col("size_b") - F.col("own_b"))
         union = F.greatest(F.col("size_a") + F.col("own_b"), F.col("size_b") + F.col("own_a"))
-        near = left.join(right, "signature").filter((F.col("group_a") != F.col("group_b")) & (100 * both >= percent * union))
+        apart = sum((F.bit_count(F.col("marks_a")[i].bitwiseXOR(F.col("marks_b")[i])) for i in range(MARKS)), F.lit(0))
+        near = left.join(right, "signature").filter(
+            (F.col("group_a") != F.col("group_b")) & (100 * both >= percent * union)
+            & ((100 + percent) * apart <= (100 - percent) * (F.col("size_a") + F.col("size_b"))))
         if everyone:
             near = near.filter("set_id_a < set_id_b")
         pairs = near.groupBy(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b")).agg(F.count("*").alias("n"))
