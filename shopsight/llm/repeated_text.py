@@ -142,21 +142,27 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     # A document's list is no longer than its text.
     shared = written(triggers.join(repeated.select("trigger"), "trigger").groupBy("doc_id", "print")
                      .agg(F.collect_set("trigger").alias("shared")), "triggers")
-    parse = written(_phrases(named.join(shared, ["doc_id", "print"])), "parse")
-
-    dictionary = written(parse.groupBy("phrase", "trigger").agg(F.min("doc_id").alias("first")), "dictionary")
-    place = F.explode(F.sequence(F.lit(1), F.octet_length("phrase") - (LENGTH - 1)))
-    suffixes = dictionary.select("phrase", "first", place.alias("place")).withColumn(
-        "string", F.expr(f"substring(phrase, place, {LENGTH})"))
+    parse = written(_phrases(named.join(shared, ["doc_id", "print"])).withColumn("id", F.xxhash64("phrase")), "parse")
+
+    # Strings of phrases with different triggers differ, so a phrase alone with its trigger needs no search.
+    dictionary = written(parse.groupBy("id", "trigger", "phrase").agg(F.min("doc_id").alias("first")), "dictionary")
+    several = dictionary.groupBy("trigger").agg(F.min("id").alias("a"), F.max("id").alias("b")).filter("a != b").select("trigger")
+    alone = dictionary.join(several, "trigger", "left_anti").select(
+        "id", F.col("first").alias("earliest"), F.lit(1).alias("low"), (F.octet_length("phrase") - (LENGTH - 1)).alias("high"))
+    places = F.sequence(F.lit(1), F.octet_length("phrase") - (LENGTH - 1))
+    suffixes = dictionary.join(several, "trigger", "left_semi").select("id", "first", F.posexplode(F.transform(
+        places, lambda at: F.xxhash64(F.substring("phrase", at, F.lit(LENGTH))))).alias("place", "string"))
     earliest = suffixes.groupBy("string").agg(F.min("first").alias("earliest"))
     # Neighbouring strings of a phrase mostly have the same earliest document: a row holds a run of them.
-    along = Window.partitionBy("phrase", "earliest").orderBy("place")
-    ranges = written(suffixes.join(earliest, "string")
-                     .withColumn("run", F.col("place") - F.row_number().over(along)).groupBy("phrase", "earliest", "run")
-                     .agg(F.min("place").alias("low"), F.max("place").alias("high")), "ranges")
-
-    runs = (parse.join(ranges, "phrase").filter("earliest < doc_id").groupBy("doc_id", "print").agg(F.collect_list(F.struct(
-        (F.col("start") + F.col("low") - 1).alias("start"), (F.col("start") + F.col("high") - 1 + LENGTH).alias("end"))).alias("runs")))
+    along = Window.partitionBy("id", "earliest").orderBy("place")
+    searched = (suffixes.join(earliest, "string").withColumn("run", F.col("place") - F.row_number().over(along))
+                .groupBy("id", "earliest", "run").agg((F.min("place") + 1).alias("low"), (F.max("place") + 1).alias("high")).drop("run"))
+    ranges = written(alone.union(searched.select("id", "earliest", "low", "high")), "ranges")
+
+    runs = (parse.select("doc_id", "print", "start", "id").join(ranges, "id").filter("earliest < doc_id")
+            .groupBy("doc_id", "print").agg(F.collect_list(F.struct(
+                (F.col("start") + F.col("low") - 1).alias("start"),
+                (F.col("start") + F.col("high") - 1 + LENGTH).alias("end"))).alias("runs")))
     return _cut(texts.join(runs, ["doc_id", "print"], "left").select("doc_id", "text", "runs"))
 
 
