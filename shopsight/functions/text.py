@@ -47,7 +47,7 @@ def _col(c: Column | str) -> Column:
 def tokenize(text: Column | str) -> Column:
     """Lower-case and split ``text`` into an array of tokens."""
     lowered = F.lower(_col(text))
-    stripped = F.regexp_replace(lowered, SEPARATORS + "+$", "")
+    stripped = F.regexp_replace(lowered, SEPARATORS + r"+\z", "")
     return (
         F.when(lowered == "", F.array(F.lit("")))
         .when(stripped == "", F.array().cast("array<string>"))

@@ -45,25 +45,24 @@ def read_text_csv(spark: SparkSession, uri: str, rfc4180: bool = True) -> DataFr
     """Read CSV objects with column names from the header and every column as text.
 
     ``rfc4180=False`` gives Spark's plain defaults (only ``header`` set), under
-    which doubled quotes and quoted line breaks are not understood.
+    which doubled quotes and quoted line breaks are not understood. Objects in
+    sub-folders are read too. Under RFC 4180 a record with the wrong number of
+    fields fails the read, so none is cut or padded.
     """
-    reader = spark.read.option("header", "true")
+    reader = spark.read.option("header", "true").option("recursiveFileLookup", "true")
     if rfc4180:
-        reader = reader.options(**TEXT_CSV_OPTIONS)
+        reader = reader.options(**TEXT_CSV_OPTIONS).option("mode", "FAILFAST")
     return reader.csv(uri)
 
 
-def read_typed_csv(spark: SparkSession, uri: str, schema: str = SEED_PURCHASE_SCHEMA,
-                   recursive: bool = False) -> DataFrame:
-    """Load CSV objects into declared types by field position, skipping each header.
+def read_typed_csv(spark: SparkSession, uri: str, schema: str = SEED_PURCHASE_SCHEMA) -> DataFrame:
+    """Load CSV objects, those in sub-folders too, into declared types by field position, skipping each header.
 
     Any record with the wrong number of fields or a value that does not fit
     its type fails the whole load (``FAILFAST``).
     """
     reader = (spark.read.schema(schema).options(**TEXT_CSV_OPTIONS)
-              .option("enforceSchema", "true").option("mode", "FAILFAST"))
-    if recursive:
-        reader = reader.option("recursiveFileLookup", "true")
+              .option("enforceSchema", "true").option("mode", "FAILFAST").option("recursiveFileLookup", "true"))
     return reader.csv(uri)
 
 
@@ -135,7 +134,8 @@ def prefix_record_counts(spark: SparkSession, root: str, prefix: str = "raw/user
     """
     base = f"{root.rstrip('/')}/{prefix.strip('/')}"
     records = (spark.read.options(**TEXT_CSV_OPTIONS).option("recursiveFileLookup", "true").csv(base)
-               .select(object_key(F.col("_metadata.file_path"), root).alias("path"))
+               .select(object_key(F.url_decode(F.replace(  # the metadata column is percent-encoded, the listing is not
+                   F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))), root).alias("path"))
                .groupBy("path").agg(F.count(F.lit(1)).alias("records")))
     listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(base)
                .select(object_key(F.col("path"), root).alias("path")))
