@@ -5,6 +5,7 @@ parts, with so many groups that sets which are similar enough have a group with
 most one difference, and so agree in one part of it. Each part's content is a signature.
 Set sizes fall into bands, because the number of groups follows from the size.
 
+Sets whose leading shingles are nearly all their own have no partner and get no signatures.
 Sets that share a signature are candidates. Equal sets count once. Candidates are
 compared exactly, first with one typical set of their signature, and after that only
 across groups not linked yet, so a large group of copies never meets itself in pairs.
@@ -27,6 +28,7 @@ from shopsight.sources.tables import load_table
 
 BAND_GROWTH = 1.5
 MARKS = 8
+SETS_AT_ONCE = 256
 
 
 def size_bands(percent: int, longest: int) -> np.ndarray:
@@ -79,21 +81,64 @@ def part_signatures(shingles: np.ndarray, offsets: np.ndarray, percent: int) ->
     return signatures[np.argsort(owners, kind="stable")], np.bincount(owners, minlength=len(sizes))
 
 
+def leading_shingles(sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """How many of its smallest shingles to check for each set, and how many of them no other set may have.
+
+    Similar sets have their first ``k`` common shingles among the smallest of both, as only
+    so many others can come before. A set that shares fewer than ``k`` of these has no partner.
+    """
+    def common(size: np.ndarray) -> np.ndarray:
+        return size * (100 - percent) // 200 + 1
+
+    length = np.minimum(sizes, sizes * (100 - percent) // 100 + common(sizes))
+    return length, length - common(-(-sizes * percent // 100))
+
+
 def _described(texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``set_id`` and ``signatures`` of every text."""
+    """``doc_id``, ``n_shingles``, ``set_id`` and ``spare`` of every text."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch, "text"):
                 shingles, offsets = text_shingles(part.column("text"), width)
-                signatures, counts = part_signatures(shingles, offsets, percent)
-                lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32()),
-                                                 pa.array(signatures.view(np.int64)))
+                sizes = np.diff(offsets)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(np.diff(offsets)), pa.array(set_ids(shingles, offsets).view(np.int64)), lists],
-                    names=["doc_id", "n_shingles", "set_id", "signatures"])
+                    [part.column("doc_id"), pa.array(sizes), pa.array(set_ids(shingles, offsets).view(np.int64)),
+                     pa.array(leading_shingles(sizes, percent)[1])], names=["doc_id", "n_shingles", "set_id", "spare"])
+
+    return texts.mapInArrow(describe, "doc_id long, n_shingles long, set_id long, spare long")
 
-    return texts.mapInArrow(describe, "doc_id long, n_shingles long, set_id long, signatures array<long>")
+
+def _leading(texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """``set_id`` and ``shingle`` for the leading shingles of every text."""
+
+    def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch, "text"):
+                shingles, offsets = text_shingles(part.column("text"), width)
+                length = leading_shingles(np.diff(offsets), percent)[0]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.repeat(set_ids(shingles, offsets).view(np.int64), length)),
+                     pa.array(shingles[gather_ranges(offsets[:-1], length)].view(np.int64))], names=["set_id", "shingle"])
+
+    return texts.mapInArrow(lead, "set_id long, shingle long")
+
+
+def _signed(sets: DataFrame, percent: int) -> DataFrame:
+    """``set_id`` and each ``signature`` of every set."""
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, SETS_AT_ONCE):
+                part = batch.slice(start, SETS_AT_ONCE)
+                lists = part.column("shingles")
+                offsets = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False))]).astype(np.int64)
+                signatures, counts = part_signatures(lists.flatten().to_numpy().view(np.uint64), offsets, percent)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.repeat(part.column("set_id").to_numpy(), counts)), pa.array(signatures.view(np.int64))],
+                    names=["set_id", "signature"])
+
+    return sets.select("set_id", "shingles").mapInArrow(sign, "set_id long, signature long")
 
 
 def parity_marks(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -142,17 +187,18 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     described = written(_described(texts, width, percent), "sets")
-    signed = described.select("set_id", F.explode("signatures").alias("signature"))
+    lone = (_leading(texts, width, percent).groupBy("shingle").agg(F.min("set_id").alias("set_id"), F.max("set_id").alias("high"))
+            .filter("set_id = high").groupBy("set_id").agg(F.count("*").alias("lone")))
+    sources = (described.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.min("spare").alias("spare"))
+               .join(lone, "set_id", "left").filter("coalesce(lone, 0) <= spare").select("doc_id").distinct())
+    sets = written(_shingle_sets(texts.join(sources, "doc_id", "left_semi"), width).dropDuplicates(["set_id"]), "shingles")
+
+    signed = _signed(sets, percent)
     # Half a set id tells different sets apart here: a signature is worth keeping if two sets have it.
     half = F.shiftright("set_id", 32).cast("int")
     shared = signed.groupBy("signature").agg(F.min(half).alias("low"), F.max(half).alias("high")).filter("low != high")
     members = written(signed.join(shared.select("signature"), "signature").distinct(), "members")
 
-    candidates = members.select("set_id").distinct()
-    sources = (described.join(candidates, "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-               .select("doc_id").distinct())
-    sets = written(_shingle_sets(texts.join(sources, "doc_id", "left_semi"), width).dropDuplicates(["set_id"]), "shingles")
-
     # A shingle that no other candidate has is a sure difference; with too many of them a set has no partner.
     single = (sets.select("set_id", F.explode("shingles").alias("shingle")).groupBy("shingle")
               .agg(F.count("*").alias("n"), F.min("set_id").alias("set_id")).filter("n = 1")
