@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from shopsight.functions.money import line_amount
 from shopsight.operators.reviews import keyed_reviews, review_counts_by_customer
-from shopsight.workspace import reliable_checkpoint
 
 METRICS_COLUMNS = ("customer_id", "amount_spent", "num_positive_reviews", "num_reviews")
 
@@ -88,52 +87,22 @@ def behaviour_metrics_from_classified(purchases: DataFrame, classified: DataFram
 
 
 def purchase_review_pairs(purchases: DataFrame, reviews: DataFrame, keyword: str = "good",
-                          pairs_per_task: int = 2_000_000, max_buckets: int = 4096,
-                          max_hot_keys: int = 10_000) -> DataFrame:
+                          copies_at_once: int = 1000) -> DataFrame:
     """Every pairing of a purchase line with a review of the same customer.
 
-    A customer with ``P`` lines and ``R`` reviews yields ``P*R`` rows, so one
-    busy customer can dwarf everyone else. Three things keep this bounded:
-
-    * Reviews are first reduced to ``(customer, flag, copies)``, at most three
-      rows per customer, so the join never carries review text and each
-      purchase line meets at most three review rows; the copies are expanded
-      only after the join, in the task that holds the purchase line.
-    * Customers whose pair count exceeds ``pairs_per_task`` are salted: their
-      purchase lines are spread over ``min(ceil(P*R / pairs_per_task),
-      max_buckets)`` buckets by a hash of the row, and their (tiny) review
-      summary is copied into every bucket, so no single task generates the
-      output of a hot customer alone.
-    * The hot customers are found from one-row-per-customer counts; at most
-      ``max_hot_keys`` of them (the busiest) are collected, a fixed bound.
-      Customers beyond that bound join unsalted, still exactly.
+    A customer with ``P`` lines and ``R`` reviews yields ``P*R`` rows, so one busy
+    customer can dwarf everyone else. Reviews are therefore reduced to counts per
+    customer and flag before the join, so that no text goes through it, and large
+    counts are cut into chunks of ``copies_at_once``. Joined rows, each standing for a
+    chunk of pairs, are dealt evenly to all tasks before the pairs are written out.
     """
-    p = purchases.where(F.col("customer_id").isNotNull()).select("customer_id", "quantity", "unit_price")
-    # Reviews reduced before the join; checkpointed so the text is tokenised once.
-    r = reliable_checkpoint(
-        keyed_reviews(reviews, keyword).where(F.col("customer_id").isNotNull())
-        .groupBy("customer_id", "positive_review").agg(F.count(F.lit(1)).alias("copies")))
-
-    spark = purchases.sparkSession
-    per_customer = (p.groupBy("customer_id").agg(F.count(F.lit(1)).alias("lines"))
-                    .join(r.groupBy("customer_id").agg(F.sum("copies").alias("reviews")), "customer_id"))
-    hot_rows = (per_customer.select("customer_id", (F.col("lines") * F.col("reviews")).alias("pairs"))
-                .where(F.col("pairs") > pairs_per_task)
-                .orderBy(F.col("pairs").desc()).limit(max_hot_keys).collect())
-
-    if hot_rows:
-        hot = F.broadcast(spark.createDataFrame(
-            [(row["customer_id"], int(min(-(-row["pairs"] // pairs_per_task), max_buckets))) for row in hot_rows],
-            "customer_id int, buckets int"))
-        salt = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.col("buckets")).cast("int")
-        p = (p.join(hot, "customer_id", "left")
-             .withColumn("salt", F.when(F.col("buckets").isNull(), F.lit(0)).otherwise(salt)).drop("buckets"))
-        r = (r.join(hot, "customer_id", "left")
-             .withColumn("salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("buckets"), F.lit(1)) - 1)))
-             .drop("buckets"))
-        keys = ["customer_id", "salt"]
-    else:
-        keys = ["customer_id"]
-    joined = p.join(r, keys, "inner")
-    return joined.select("customer_id", "quantity", "unit_price", "positive_review",
-                         F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("_copy")).drop("_copy")
+    lines = purchases.where(F.col("customer_id").isNotNull()).select("customer_id", "quantity", "unit_price")
+    counts = (keyed_reviews(reviews, keyword).where(F.col("customer_id").isNotNull())
+              .groupBy("customer_id", "positive_review").agg(F.count(F.lit(1)).alias("copies")))
+    starts = F.sequence(F.lit(0).cast("bigint"), F.col("copies") - 1, F.lit(copies_at_once).cast("bigint"))
+    chunks = counts.withColumn("start", F.explode(starts)).select(
+        "customer_id", "positive_review", F.least(F.col("copies") - F.col("start"), F.lit(copies_at_once)).alias("copies"))
+    tasks = int(purchases.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = lines.join(chunks, "customer_id").repartition(tasks)
+    return dealt.select("customer_id", "quantity", "unit_price", "positive_review",
+                        F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("copies"))).alias("_copy")).drop("_copy")

@@ -54,7 +54,8 @@ def spend_quantiles(metrics: DataFrame,
     # Each distinct value answers the probabilities whose needed rank falls in (cum_prev, cum].
 
     def need(p):
-        return F.greatest(F.ceil(p * F.col("total")), F.lit(1))
+        # As a decimal, 0.07 of 100 values is 7 and not a little more.
+        return F.greatest(F.ceil(p.cast("decimal(12,10)") * F.col("total")), F.lit(1))
 
     ps = F.array(*[F.lit(float(p)) for p in probabilities])
     answered = F.filter(ps, lambda p: (need(p) > F.col("cum_prev")) & (need(p) <= F.col("cum")))

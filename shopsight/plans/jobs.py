@@ -10,16 +10,14 @@ configuration, never from code. The lake has three zones under one root:
 
 Every step replaces its own output, so a run stopped at any point can be
 started again with the same run id and ends in the same state. The warehouse
-table is only ever appended to, one partition per run id (see
+table is only ever appended to, one partition per insert (see
 ``shopsight.sinks.warehouse``).
 """
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,8 +29,6 @@ from shopsight.sinks.files import write_csv, write_parquet
 from shopsight.sinks.warehouse import insert_if_absent, read_metrics_table
 from shopsight.sources.files import read_purchase_extract, read_text_csv
 
-log = logging.getLogger(__name__)
-
 RESULT_SCHEMA = ("customer_id int, amount_spent decimal(20,4), "
                  "num_positive_reviews bigint, num_reviews bigint")
 
@@ -62,6 +58,10 @@ class Lake:
     def metrics_csv(self) -> str:
         return self._at("results/behaviour_metrics")
 
+    @property
+    def unreadable_keys(self) -> str:
+        return self._at("results/unreadable_review_keys")
+
     @property
     def average_spend(self) -> str:
         return self._at("results/average_spend")
@@ -99,9 +99,9 @@ def classify_raw_reviews(spark: SparkSession, raw_uri: str, clean_uri: str, run_
     return spark.read.parquet(clean_uri)
 
 
-def unreadable_review_keys(raw_reviews: DataFrame) -> int:
-    """Number of reviews whose ``cid`` names no customer (they cannot join)."""
-    return raw_reviews.where(review_customer_id("cid").isNull()).count()
+def unreadable_review_keys(raw_reviews: DataFrame) -> DataFrame:
+    """One row: the number of ``reviews`` whose ``cid`` names no customer (they cannot join)."""
+    return raw_reviews.agg(F.count_if(review_customer_id("cid").isNull()).alias("reviews"))
 
 
 def export_metrics(spark: SparkSession, purchases: DataFrame, classified: DataFrame, lake: Lake) -> DataFrame:
@@ -131,22 +131,12 @@ def review_classification_job(spark: SparkSession, raw_uri: str, clean_uri: str,
 def behaviour_metrics_export_job(spark: SparkSession, raw_purchase_uri: str, raw_review_uri: str,
                                  lake: Lake, run_id: str, keyword: str = "good") -> DataFrame:
     """Export variant: metrics from the raw purchase extract and classified reviews, as one replaceable CSV."""
-    raw_reviews = read_text_csv(spark, raw_review_uri)
-    bad = unreadable_review_keys(raw_reviews)
-    log.info("reviews whose cid is not an integer: %d", bad)
+    write_parquet(unreadable_review_keys(read_text_csv(spark, raw_review_uri)), lake.unreadable_keys)
     classified = classify_raw_reviews(spark, raw_review_uri, lake.clean_reviews, run_id, keyword)
     purchases = read_purchase_extract(spark, raw_purchase_uri)
     return export_metrics(spark, purchases, classified, lake)
 
 
-def table_metrics(spark: SparkSession, table_uri: str) -> DataFrame:
-    try:
-        return read_metrics_table(spark, table_uri)
-    except AnalysisException:
-        return spark.createDataFrame([], "customer_id bigint, amount_spent decimal(20,4), "
-                                         "num_positive_reviews bigint, num_reviews bigint")
-
-
 def behaviour_metrics_table_job(spark: SparkSession, today: DataFrame, table_uri: str, run_id: str) -> DataFrame:
     """Table variant: add today's metrics for customers the table does not hold yet; return the table."""
     insert_if_absent(spark, today, table_uri, run_id)

@@ -2,41 +2,40 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopsight.functions.money import parse_invoice_date
 from shopsight.sources.files import SEED_PURCHASE_SCHEMA, read_typed_csv
-from shopsight.workspace import reliable_checkpoint
 
-STAGING_COLUMNS = SEED_PURCHASE_SCHEMA
+
+def _switch(spark: SparkSession, table: str, columns: str, uri: str) -> None:
+    """Let ``table`` read the folder ``uri``; its former folder stays as it is."""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet LOCATION '{uri}'")
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{uri}'")
+    spark.catalog.refreshTable(table)
 
 
 def seed_purchase_store(spark: SparkSession, export_uri: str, store_uri: str,
                         database: str = "retail") -> DataFrame:
-    """Create the typed staging table, load the export by position, then add the parsed timestamp.
-
-    Steps: create the namespace and an empty typed staging table; insert the
-    export's records into it by column position (any malformed record aborts
-    the load, so nothing partial is inserted); then write a new table with
-    ``invoice_date`` parsed from ``invoice_date_str`` for every row. Parquet
-    tables cannot be updated in place, so the backfill writes a new table.
-    Tables live under ``store_uri``; the catalog only names them.
+    """Load the export by position into a typed staging table, and into one with the parsed timestamp.
+
+    Both tables are written to fresh folders under ``store_uri``, and the catalog's
+    tables switch to them only after every record and date has parsed. So the load can
+    be repeated, and a malformed export leaves the former tables readable.
     """
     base = store_uri.rstrip("/")
+    load = uuid.uuid4().hex
+    staging, final = f"{base}/user_purchase_staging-{load}", f"{base}/user_purchase-{load}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{base}/{database}.db'")
-    spark.sql(f"DROP TABLE IF EXISTS {database}.user_purchase_staging")
-    spark.sql(f"CREATE TABLE {database}.user_purchase_staging ({STAGING_COLUMNS}) USING parquet "
-              f"LOCATION '{base}/user_purchase_staging'")
-    records = read_typed_csv(spark, export_uri)
-    # Parse everything first: a malformed record fails here, before the insert.
-    staged = reliable_checkpoint(records)
-    staged.write.insertInto(f"{database}.user_purchase_staging", overwrite=True)
+    read_typed_csv(spark, export_uri).write.parquet(staging)
     parsed = parse_invoice_date("invoice_date_str")
     checked = F.when(F.col("invoice_date_str").isNotNull() & parsed.isNull(),
                      F.raise_error(F.concat(F.lit("unparseable invoice date: "), F.col("invoice_date_str")))
                      ).otherwise(parsed).cast("timestamp_ntz")
-    spark.sql(f"DROP TABLE IF EXISTS {database}.user_purchase")
-    (spark.table(f"{database}.user_purchase_staging").withColumn("invoice_date", checked)
-     .write.option("path", f"{base}/user_purchase").format("parquet").saveAsTable(f"{database}.user_purchase"))
+    spark.read.schema(SEED_PURCHASE_SCHEMA).parquet(staging).withColumn("invoice_date", checked).write.parquet(final)
+    _switch(spark, f"{database}.user_purchase_staging", SEED_PURCHASE_SCHEMA, staging)
+    _switch(spark, f"{database}.user_purchase", f"{SEED_PURCHASE_SCHEMA}, invoice_date timestamp_ntz", final)
     return spark.table(f"{database}.user_purchase")

@@ -1,18 +1,19 @@
 """The warehouse metrics table: insert-if-absent, first write wins.
 
-The table is a Parquet folder partitioned by ``batch``, one partition per
-run. A run appends only customers the table does not hold yet; stored rows
-never change. A run overwrites only its own partition, and the new-customer
-test ignores that partition, so a run stopped mid-insert and started again
-with the same id replaces its partial batch instead of adding to it, and
-running again with the same input changes nothing. One writer at a time is
-assumed.
+Under the table's folder, ``rows`` holds one partition per insert, each with a name
+never used before, and ``finished`` names the inserts that ended. Readers see
+finished inserts only, so a half-written one never shows, and no insert replaces
+another: running again with the same id, also with other input, only adds customers
+that are still missing. One writer at a time is assumed.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+
 from shopsight.workspace import reliable_checkpoint
 
 METRICS_SCHEMA = ("customer_id bigint, amount_spent decimal(20,4), "
@@ -25,22 +26,28 @@ def _conform(df: DataFrame) -> DataFrame:
                      F.col("num_positive_reviews").cast("bigint"), F.col("num_reviews").cast("bigint"))
 
 
-def _write_batch(df: DataFrame, uri: str, batch: str) -> None:
-    (df.withColumn("batch", F.lit(batch)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(uri))
+def _stored(spark: SparkSession, uri: str) -> DataFrame:
+    return spark.read.schema(f"{METRICS_SCHEMA}, batch string").parquet(f"{uri.rstrip('/')}/rows")
+
+
+def _write_batch(df: DataFrame, uri: str, batch: str, finish_mode: str) -> str:
+    """Write the rows, then name the insert as finished; return its name."""
+    name = f"{batch}-{uuid.uuid4().hex}"
+    base = uri.rstrip("/")
+    df.withColumn("batch", F.lit(name)).write.mode("append").partitionBy("batch").parquet(f"{base}/rows")
+    df.sparkSession.range(1).select(F.lit(name).alias("batch")).write.mode(finish_mode).parquet(f"{base}/finished")
+    return name
 
 
 def create_metrics_table(initial: DataFrame, uri: str, batch: str = "initial") -> None:
-    """Create (or replace the ``batch`` partition of) the metrics table from existing rows."""
-    _write_batch(_conform(initial), uri, batch)
+    """Create the metrics table from existing rows; fails, and changes nothing, if there is one."""
+    _write_batch(_conform(initial), uri, batch, "error")
 
 
-def read_metrics_table(spark: SparkSession, uri: str, exclude_batch: str | None = None) -> DataFrame:
-    """The table's rows; optionally without one batch."""
-    df = spark.read.parquet(uri)
-    if exclude_batch is not None:
-        df = df.where(F.col("batch") != exclude_batch)
-    return df.select(*METRICS_COLUMNS)
+def read_metrics_table(spark: SparkSession, uri: str) -> DataFrame:
+    """The rows of all finished inserts."""
+    finished = spark.read.schema("batch string").parquet(f"{uri.rstrip('/')}/finished")
+    return _stored(spark, uri).join(finished, "batch", "left_semi").select(*METRICS_COLUMNS)
 
 
 def check_batch_keys(batch: DataFrame) -> None:
@@ -56,13 +63,11 @@ def check_batch_keys(batch: DataFrame) -> None:
 def insert_if_absent(spark: SparkSession, batch: DataFrame, uri: str, batch_id: str) -> DataFrame:
     """Append rows of ``batch`` whose customer the table does not hold; return the rows added.
 
-    The anti-join reads only the key column of the stored table. The rows to
-    add are checkpointed before the write so that the write never reads the
-    folder it is replacing.
+    The batch is computed once, then checked and inserted from its checkpoint. The
+    anti-join reads only the key column of the stored table.
     """
-    fresh = _conform(batch)
+    fresh = reliable_checkpoint(_conform(batch))
     check_batch_keys(fresh)
-    stored_keys = read_metrics_table(spark, uri, exclude_batch=batch_id).select("customer_id")
-    new_rows = reliable_checkpoint(fresh.join(stored_keys, "customer_id", "left_anti"))
-    _write_batch(new_rows, uri, batch_id)
-    return new_rows
+    stored_keys = read_metrics_table(spark, uri).select("customer_id")
+    name = _write_batch(fresh.join(stored_keys, "customer_id", "left_anti"), uri, batch_id, "append")
+    return _stored(spark, uri).where(F.col("batch") == name).select(*METRICS_COLUMNS)

@@ -38,18 +38,22 @@ def read_clean(spark: SparkSession, out_uri: str) -> DataFrame:
     return spark.read.parquet(out_uri).where(F.col("route") == "clean").select(*PURCHASE_COLUMNS)
 
 
+def _day_totals(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("day").agg(F.sum("lines").cast("bigint").alias("lines"),
+                                    F.sum("amount").cast("decimal(29,3)").alias("amount"))
+
+
 def _daily_batch(out_uri: str, order_col: str, max_lag_seconds: int, block_rows: int):
     base = out_uri.rstrip("/")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        # Largest event time of all earlier batches, from the last committed batch's state row.
-        try:
-            carried = (spark.read.parquet(f"{base}/state").where(F.col("batch") < batch_id)
-                       .orderBy(F.col("batch").desc()).limit(1).collect())
-        except Exception:
-            carried = []
-        carry_in = carried[0]["max_seen"] if carried else None
+        # Largest event time of all earlier batches, as text so that no time zone can shift it.
+        carry_in = None
+        if batch_id > 0:
+            carry_in = (spark.read.parquet(f"{base}/state").where(F.col("batch") < batch_id)
+                        .agg(F.max("max_seen").cast("string").alias("m")).first()["m"])
+        carried = F.lit(carry_in).cast("timestamp_ntz")
         rows = batch.where(F.col("invoice_date").isNotNull()).withColumn(
             "_blk", F.floor(F.col(order_col) / F.lit(block_rows)))
         blocks = rows.groupBy("_blk").agg(F.max("invoice_date").alias("_bmax"))
@@ -57,7 +61,7 @@ def _daily_batch(out_uri: str, order_col: str, max_lag_seconds: int, block_rows:
         carry = blocks.select("_blk", F.max("_bmax").over(before).alias("_carry"))
         within = Window.partitionBy("_blk").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
         scored = rows.join(carry, "_blk").withColumn(
-            "_prior", F.greatest(F.lit(carry_in).cast("timestamp_ntz"), F.col("_carry"),
+            "_prior", F.greatest(carried, F.col("_carry"),
                                  F.max("invoice_date").over(within)))
         late = F.coalesce(F.col("invoice_date") < F.col("_prior") - F.expr(
             f"INTERVAL {int(max_lag_seconds)} SECONDS"), F.lit(False))
@@ -67,10 +71,15 @@ def _daily_batch(out_uri: str, order_col: str, max_lag_seconds: int, block_rows:
         (scored.where(~F.col("_late")).groupBy(F.to_date("invoice_date").alias("day"))
          .agg(F.count(F.lit(1)).alias("lines"), F.sum(line_amount()).alias("amount"))
          .write.mode("overwrite").parquet(f"{base}/days/batch={batch_id}"))
-        seen = scored.agg(F.max("invoice_date").alias("m")).first()["m"]
-        max_seen = max([v for v in (carry_in, seen) if v is not None], default=None)
-        (spark.createDataFrame([(batch_id, max_seen)], "batch long, max_seen timestamp_ntz")
-         .write.mode("overwrite").parquet(f"{base}/state/batch={batch_id}"))
+        newest = F.greatest(carried, F.max("invoice_date"))
+        scored.agg(newest.alias("max_seen")).write.mode("overwrite").parquet(f"{base}/state/batch={batch_id}")
+        # Days that ended between the former and the new time limit can't change any more.
+        lag = F.expr(f"INTERVAL {int(max_lag_seconds)} SECONDS")
+        limit = spark.read.parquet(f"{base}/state").where(F.col("batch") == batch_id).select((F.col("max_seen") - lag).alias("_limit"))
+        day_end = F.col("day").cast("timestamp_ntz") + F.expr("INTERVAL 1 DAY")
+        (_day_totals(spark.read.parquet(f"{base}/days").where(F.col("batch") <= batch_id))
+         .join(F.broadcast(limit), (day_end <= F.col("_limit")) & F.coalesce(day_end > carried - lag, F.lit(True)))
+         .drop("_limit").write.mode("overwrite").parquet(f"{base}/closed/batch={batch_id}"))
 
     return process
 
@@ -86,7 +95,8 @@ def start_daily_spend(spark: SparkSession, source_uri: str, out_uri: str, checkp
     applied exactly, row by row, also inside a micro-batch: the newest time so
     far is carried from batch to batch in a one-row state file, and within a
     batch it is built from bounded blocks of consecutive rows. Late lines go
-    unchanged to ``late/``; the others are summed per day into ``days/``.
+    unchanged to ``late/``; the others are summed per day into ``days/``. A day
+    that can't change any more is written once, to ``closed/``.
     Every output folder is keyed by batch id and replaced on replay.
     """
     schema = PURCHASE_STREAM_SCHEMA + f", {order_col} bigint"
@@ -100,15 +110,9 @@ def start_daily_spend(spark: SparkSession, source_uri: str, out_uri: str, checkp
 
 def read_daily_spend(spark: SparkSession, out_uri: str) -> DataFrame:
     """Per-day lines and spend summed over all batches so far."""
-    return (spark.read.parquet(f"{out_uri.rstrip('/')}/days").groupBy("day")
-            .agg(F.sum("lines").cast("bigint").alias("lines"), F.sum("amount").cast("decimal(29,3)").alias("amount")))
+    return _day_totals(spark.read.parquet(f"{out_uri.rstrip('/')}/days"))
 
 
-def closed_days(spark: SparkSession, out_uri: str, max_lag_seconds: int = 172_800) -> DataFrame:
-    """Days that can no longer change: every later line for them would already be late."""
-    base = out_uri.rstrip("/")
-    newest = spark.read.parquet(f"{base}/state").agg(F.max("max_seen").alias("m"))
-    horizon = F.col("m") - F.expr(f"INTERVAL {int(max_lag_seconds)} SECONDS")
-    return (read_daily_spend(spark, out_uri).join(F.broadcast(newest), F.lit(True))
-            .where(F.col("day").cast("timestamp_ntz") + F.expr("INTERVAL 1 DAY") <= horizon)
-            .drop("m"))
+def closed_days(spark: SparkSession, out_uri: str) -> DataFrame:
+    """Days that can no longer change, each as written once when every later line for it would be late."""
+    return spark.read.parquet(f"{out_uri.rstrip('/')}/closed").select("day", "lines", "amount")

@@ -52,19 +52,20 @@ def test_dashboard_over_small_metrics(spark):
         ("0-9999", 2), ("10000-19999", 1), ("90000+", 1)]
 
 
-def test_pairs_salting_matches_direct_join(spark):
+def test_pairs_of_a_busy_customer_are_whole(spark):
     purchases, reviews = _small(spark)
     hot = spark.createDataFrame([(7, q, Decimal("1.5")) for q in range(40)], PURCHASE_SCHEMA)
     hot_reviews = spark.createDataFrame([(100 + i, "7", "good" if i % 3 else "bad") for i in range(25)],
                                         REVIEW_SCHEMA)
     p, r = purchases.unionByName(hot), reviews.unionByName(hot_reviews)
-    salted = purchase_review_pairs(p, r, pairs_per_task=50, max_buckets=8)
-    direct = purchase_review_pairs(p, r, pairs_per_task=10**12)
+    chunked = purchase_review_pairs(p, r, copies_at_once=8)
+    direct = purchase_review_pairs(p, r)
     cols = ["customer_id", "quantity", "unit_price", "positive_review"]
-    a = salted.groupBy(*cols).count().collect()
+    a = chunked.groupBy(*cols).count().collect()
     b = direct.groupBy(*cols).count().collect()
     assert sorted(map(tuple, a), key=str) == sorted(map(tuple, b), key=str)
-    assert salted.where("customer_id = 7").count() == 40 * 25
+    assert chunked.where("customer_id = 7").count() == 40 * 25
+    assert chunked.where("customer_id = 7 and positive_review").count() == 40 * 16
 
 
 def test_bin_edges(spark):
