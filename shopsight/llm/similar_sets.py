@@ -28,6 +28,7 @@ from shopsight.sources.tables import load_table
 
 BAND_GROWTH = 1.5
 MARKS = 8
+WORD_BITS = 17  # a bitmap of wanted keys has 2 ** 17 words of 64 bits
 SETS_AT_ONCE = 256
 
 
@@ -95,7 +96,7 @@ def leading_shingles(sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.nd
 
 
 def _described(texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``set_id`` and ``spare`` of every text."""
+    """``doc_id``, ``print``, ``n_shingles``, ``set_id`` and ``spare`` of every text."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -103,10 +104,11 @@ def _described(texts: DataFrame, width: int, percent: int) -> DataFrame:
                 shingles, offsets = text_shingles(part.column("text"), width)
                 sizes = np.diff(offsets)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(sizes), pa.array(set_ids(shingles, offsets).view(np.int64)),
-                     pa.array(leading_shingles(sizes, percent)[1])], names=["doc_id", "n_shingles", "set_id", "spare"])
+                    [part.column("doc_id"), part.column("print"), pa.array(sizes),
+                     pa.array(set_ids(shingles, offsets).view(np.int64)), pa.array(leading_shingles(sizes, percent)[1])],
+                    names=["doc_id", "print", "n_shingles", "set_id", "spare"])
 
-    return texts.mapInArrow(describe, "doc_id long, n_shingles long, set_id long, spare long")
+    return texts.mapInArrow(describe, "doc_id long, print long, n_shingles long, set_id long, spare long")
 
 
 def _leading(texts: DataFrame, width: int, percent: int) -> DataFrame:
@@ -168,8 +170,23 @@ def _shingle_sets(texts: DataFrame, width: int) -> DataFrame:
     return texts.mapInArrow(collect, "set_id long, shingles array<long>, marks array<long>")
 
 
+def _likely(rows: DataFrame, wanted: DataFrame, keys: list[str]) -> DataFrame:
+    """The ``rows`` whose ``keys`` are in ``wanted``, and few others, found without a shuffle of ``rows``.
+
+    The keys are marked in a bitmap of fixed size: with very many of them it lets more other rows pass.
+    """
+    place = F.xxhash64(*keys)
+    word = F.shiftrightunsigned(place, 64 - WORD_BITS)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place.bitwiseAND(F.lit(63)).cast("int"))
+    bitmap = wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))  # 2 ** WORD_BITS rows at most
+    return (rows.withColumn("word", word).join(F.broadcast(bitmap), "word")
+            .filter(F.col("bits").bitwiseAND(bit) != 0).select(rows.columns))
+
+
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` whose sets are similar enough, by exact comparison."""
+    pairs = written(pairs, "pairs")
+    sets = _likely(sets, pairs.select(F.explode(F.array("a", "b")).alias("set_id")), ["set_id"])
     for side in ("a", "b"):
         pairs = pairs.join(sets.select(F.col("set_id").alias(side), F.col("shingles").alias(f"set_{side}")), side)
     shared = F.size(F.array_intersect("set_a", "set_b"))
@@ -185,25 +202,29 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     by links. Documents without words stay alone. Rows with the same text always
     share a group, whatever their ids; ids that are null don't name a group.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("print"))
     described = written(_described(texts, width, percent), "sets")
     lone = (_leading(texts, width, percent).groupBy("shingle").agg(F.min("set_id").alias("set_id"), F.max("set_id").alias("high"))
             .filter("set_id = high").groupBy("set_id").agg(F.count("*").alias("lone")))
-    sources = (described.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.min("spare").alias("spare"))
-               .join(lone, "set_id", "left").filter("coalesce(lone, 0) <= spare").select("doc_id").distinct())
-    sets = written(_shingle_sets(texts.join(sources, "doc_id", "left_semi"), width).dropDuplicates(["set_id"]), "shingles")
+    first = F.min(F.struct("doc_id", "print")).alias("first")
+    sources = written(described.filter("doc_id is not null").groupBy("set_id").agg(first, F.min("spare").alias("spare"))
+                      .join(lone, "set_id", "left").filter("coalesce(lone, 0) <= spare").select("first.*"), "sources")
+    own_texts = (_likely(texts, sources, ["doc_id", "print"]).join(sources, ["doc_id", "print"], "left_semi")
+                 .dropDuplicates(["doc_id", "print"]))
+    sets = written(_shingle_sets(own_texts, width), "shingles")
 
     signed = _signed(sets, percent)
     # Half a set id tells different sets apart here: a signature is worth keeping if two sets have it.
     half = F.shiftright("set_id", 32).cast("int")
     shared = signed.groupBy("signature").agg(F.min(half).alias("low"), F.max(half).alias("high")).filter("low != high")
     members = written(signed.join(shared.select("signature"), "signature").distinct(), "members")
+    candidates = _likely(sets, members, ["set_id"])
 
     # A shingle that no other candidate has is a sure difference; with too many of them a set has no partner.
-    single = (sets.select("set_id", F.explode("shingles").alias("shingle")).groupBy("shingle")
+    single = (candidates.select("set_id", F.explode("shingles").alias("shingle")).groupBy("shingle")
               .agg(F.count("*").alias("n"), F.min("set_id").alias("set_id")).filter("n = 1")
               .groupBy("set_id").agg(F.count("*").alias("own")))
-    facts = (sets.select("set_id", "marks", F.size("shingles").alias("size")).join(single, "set_id", "left").fillna(0, ["own"])
+    facts = (candidates.select("set_id", "marks", F.size("shingles").alias("size")).join(single, "set_id", "left").fillna(0, ["own"])
              .filter(100 * F.col("own") <= (100 - percent) * F.col("size")))
     members = written(members.join(facts, "set_id"), "members")
 
