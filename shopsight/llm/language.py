@@ -98,12 +98,28 @@ def text_windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return windows, owner
 
 
+def unknown_windows(windows: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+    """Windows in no language: letters are drawn at random, or swapped for other letters or other scripts' bytes."""
+    made = windows.copy()
+    for row in made:
+        kind = rng.integers(3)
+        if kind == 0:
+            letters = (row >= ord("a")) & (row <= ord("z")) | (row >= 128)
+            row[letters] = rng.integers(ord("a"), ord("z") + 1, letters.sum())
+        else:
+            swap = np.arange(256)
+            swap[ord("a"):ord("z") + 1] = rng.permutation(np.arange(ord("a"), ord("z") + 1) if kind == 1 else np.arange(128, 192))[:26]
+            row[:] = swap[row]
+    return made
+
+
 def train(examples: DataFrame, text: str = "text", language: str = "lang", documents: int = SAMPLE_DOCUMENTS,
-          rounds: int = 8, seed: int = 1) -> ByteNetwork:
+          rounds: int = 8, seed: int = 1, unknown: bool = False) -> ByteNetwork:
     """Train on ``documents`` labelled texts of each language at most, chosen by a hash of the text.
 
     One window of each text is used, taken from its middle third, so the driver holds
     ``documents * languages * WINDOW`` signs. Rows with a null text or language are skipped.
+    With ``unknown`` the network also learns ``und``, from made-up windows in no language.
     """
     labelled = examples.select(F.lower(F.col(text)).alias("text"), F.col(language).alias("lang")).filter(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
@@ -113,14 +129,21 @@ def train(examples: DataFrame, text: str = "text", language: str = "lang", docum
     chosen = parts.groupBy("lang").agg(F.count("*").alias("n")).join(parts, "lang").filter(
         F.pmod("draw", F.lit(1 << 30)) < F.lit(1 << 30) * (1.2 * documents) / F.col("n")).distinct().toPandas()
     languages = sorted(chosen["lang"].unique())
-    network = ByteNetwork.fresh(languages, seed)
-    if len(languages) < 2:
+    network = ByteNetwork.fresh([*languages, UNDETERMINED] if unknown and languages else languages, seed)
+    if len(network.languages) < 2:
         return network
     chosen = chosen.sort_values(["lang", "draw", "text"]).groupby("lang").head(documents)
     windows, owner = text_windows(pa.array(chosen["text"].tolist()))
     first = np.flatnonzero(np.diff(owner, prepend=-1))
     windows, labels = windows[first], np.searchsorted(languages, chosen["lang"].to_numpy())
     rng = np.random.default_rng(seed)
+    if unknown:
+        made = unknown_windows(windows[rng.permutation(len(windows))[:documents]], rng)
+        windows = np.concatenate([windows, made])
+        labels = np.concatenate([labels, np.full(len(made), len(languages))])
+        # Half of the windows are cut short, so that short texts are judged as carefully as long ones.
+        for row in windows[::2]:
+            row[rng.integers(20, WINDOW):] = ord(" ")
     for number in range(rounds):
         order = rng.permutation(len(labels))
         for begin in range(0, len(order), 32):
@@ -168,6 +191,20 @@ def held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
 
 
+def unknown_limit(examples: DataFrame, network: ByteNetwork, language: str = "lang", rows: int = 20000) -> float:
+    """The score from which on a text found ``und`` is in no known language.
+
+    It is at least 0.95, and so high that of about ``rows`` labelled examples not one in a
+    thousand lies above. The examples should not be those of the training. Without any, nothing lies above.
+    """
+    labelled = examples.filter(F.col(language).isNotNull())
+    share = rows / max(1, labelled.count())
+    some = labelled.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < F.lit(1 << 30) * share)
+    unknown = F.when(F.col("lang_pred") == UNDETERMINED, F.col("score")).otherwise(0.0)
+    limit = identified(some, network).agg(F.percentile(unknown, F.lit(0.999))).first()[0]
+    return 1.0 if limit is None else max(0.95, limit)
+
+
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The predicted language of every document; a quarter of them is held out of training."""
     docs = load_table(spark, sf_dir, "documents")
