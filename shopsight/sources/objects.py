@@ -2,20 +2,13 @@
 
 An inventory lists every object, including the ``_SUCCESS`` markers and the
 hidden temporary objects that file readers skip, so it is the right input for
-checking a landing bucket before a run. Each object is parsed in the task that
-holds it; only one small summary row per object leaves the task.
+checking a landing bucket before a run. Quoted fields are cut out of a body by
+pattern; what is left splits into records and fields, whatever their size.
 """
 
 from __future__ import annotations
 
-import csv
-import io
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Header lines expected in the landing folders.
@@ -23,69 +16,49 @@ PURCHASE_HEADER = "invoice_number,stock_code,detail,quantity,invoice_date,unit_p
 REVIEW_HEADER = "cid,review_str"
 REVIEW_FOLDER = "raw/movie_review"
 
-# Ship this module's helpers to the Python workers by value, so the tasks do
-# not depend on the package being installed on every executor.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+# A quote opens a field only at the field's start. The possessive repeats keep Java's matcher from recursing.
+QUOTED = r'(?<![^,\r\n])"(?:[^"]++|"")*+("?)'
 
-CHECK_SCHEMA = "path string, kind string, header_ok boolean, records bigint, well_formed boolean"
 
+def object_kind(name: Column) -> Column:
+    return (F.when(name.startswith("_"), "marker").when(name.startswith("."), "temporary")
+            .when(name.endswith(".csv"), "data").otherwise("other"))
 
-def object_kind(name: str) -> str:
-    if name.startswith("_"):
-        return "marker"
-    if name.startswith("."):
-        return "temporary"
-    if name.endswith(".csv"):
-        return "data"
-    return "other"
 
+def expected_header(path: Column) -> Column:
+    in_reviews = path.startswith(REVIEW_FOLDER + "/") & ~F.substring(path, len(REVIEW_FOLDER) + 2, 1 << 30).contains("/")
+    return F.when(in_reviews, REVIEW_HEADER).otherwise(PURCHASE_HEADER)
 
-def expected_header(path: str) -> str:
-    folder = path.rsplit("/", 1)[0] if "/" in path else ""
-    return REVIEW_HEADER if folder == REVIEW_FOLDER else PURCHASE_HEADER
 
+def without_quoted(body: Column) -> Column:
+    """``body`` with ``""`` in place of every quoted field, and a single quote for one that is never closed."""
+    return F.regexp_replace(F.coalesce(body, F.lit("")), QUOTED, '"$1')
 
-def csv_summary(body: str) -> tuple[str, int, bool]:
-    """First line, number of records after the header, and whether the text is well formed.
 
-    Quoted fields may span lines and doubled quotes are literal quotes. Blank
-    lines are not records. Well formed means every quote is closed and every
-    record has as many fields as the header.
-    """
-    first_line = body.split("\n", 1)[0].rstrip("\r")
-    records = [r for r in csv.reader(io.StringIO(body, newline="")) if r]
-    try:
-        strict = [r for r in csv.reader(io.StringIO(body, newline=""), strict=True) if r]
-        width = len(strict[0]) if strict else 0
-        well_formed = all(len(r) == width for r in strict)
-    except csv.Error:
-        well_formed = False
-    return first_line, max(len(records) - 1, 0), well_formed
-
-
-def _check_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        out = []
-        for path, body in zip(pdf["path"], pdf["body"]):
-            kind = object_kind(path.rsplit("/", 1)[-1])
-            if kind != "data":
-                out.append((path, kind, None, None, None))
-                continue
-            first, records, ok = csv_summary(body or "")
-            out.append((path, kind, first == expected_header(path), records, ok))
-        yield pd.DataFrame(out, columns=["path", "kind", "header_ok", "records", "well_formed"]).astype(
-            {"records": "Int64", "header_ok": "boolean", "well_formed": "boolean"})
+def record_lines(bare: Column) -> Column:
+    """The records of a text without quoted fields, header included. Blank lines are not records."""
+    return F.filter(F.split(bare, r"\r\n|\r|\n", -1), lambda line: line != "")
 
 
-def landing_file_validation(objects: DataFrame) -> DataFrame:
-    """One row per object: kind, header check, record count and well-formedness (data objects only)."""
-    return objects.select("path", "body").mapInPandas(_check_batches, CHECK_SCHEMA)
+def record_count(lines: Column) -> Column:
+    return F.greatest(F.size(lines) - 1, F.lit(0)).cast("long")
 
 
-def _count_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        counts = [csv_summary(body or "")[1] for body in pdf["body"]]
-        yield pd.DataFrame({"path": pdf["path"], "records": pd.Series(counts, dtype="int64")})
+def landing_file_validation(objects: DataFrame) -> DataFrame:
+    """One row per object: kind, header check, record count and well-formedness (data objects only).
+
+    Quoted fields may span lines and doubled quotes are literal quotes. Well formed means every
+    quote is closed, only a separator follows it, and every record has as many fields as the header.
+    """
+    data = F.col("kind") == "data"
+    first = F.rtrim(F.substring_index(F.coalesce("body", F.lit("")), "\n", 1), F.lit("\r"))
+    fields = F.array_distinct(F.transform("lines", lambda line: F.length(line) - F.length(F.replace(line, F.lit(","), F.lit("")))))
+    broken = F.col("bare").rlike(r'(?<![^,\r\n])"(?:\z|"[^,\r\n])')
+    found = objects.withColumn("kind", object_kind(F.substring_index("path", "/", -1)))
+    found = found.withColumn("bare", F.when(data, without_quoted(F.col("body")))).withColumn("lines", record_lines(F.col("bare")))
+    return found.select("path", "kind", F.when(data, first == expected_header(F.col("path"))).alias("header_ok"),
+                        F.when(data, record_count(F.col("lines"))).alias("records"),
+                        F.when(data, ~broken & (F.size(fields) <= 1)).alias("well_formed"))
 
 
 def prefix_scan(objects: DataFrame, prefix: str = "raw/user_purchase") -> DataFrame:
@@ -98,4 +71,4 @@ def prefix_scan(objects: DataFrame, prefix: str = "raw/user_purchase") -> DataFr
     name = F.substring_index("path", "/", -1)
     selected = objects.where(F.col("path").startswith(folder)
                              & ~name.startswith(".") & ~name.startswith("_"))
-    return selected.select("path", "body").mapInPandas(_count_batches, "path string, records bigint")
+    return selected.select("path", record_count(record_lines(without_quoted(F.col("body")))).alias("records"))
