@@ -4,13 +4,17 @@ Known forms are assignments to names such as ``password``, access keys and long
 hexadecimal runs. Other long tokens go through a battery of tests for the encoding that
 their signs suggest: are the signs used evenly (chi-squared), do high and low signs
 alternate as often as chance has it (runs), and is each sign independent of the one
-before (serial correlation)? A token is a secret if it passes all three and repeats signs
-too rarely for written language. How rare is too rare follows from the token's length
-and, by false-discovery control, from all tokens of the corpus.
+before (serial correlation)? A token is a secret if it passes all three and is spelt too
+unlike written text: by its letters, and by how capitals, digits and separators follow one
+another. How unlike is too unlike follows, by false-discovery control, from all tokens of
+about the same length in the corpus.
 """
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,9 +29,13 @@ HEX = r"(?<![0-9a-f])[0-9a-f]{16,}"
 TOKEN = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{20,}"
 
 ALPHABETS = {"0123456789abcdef": 16, "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567": 32,
+             "0123456789abcdefghijklmnopqrstuvwxyz": 36, "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ": 36,
              "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/": 64}
-# Chance that two signs of written text are the same letter, over the languages this is used for.
-REPEAT_RATE = 0.07
+# Rate of each letter in written text, about the mean of English, French, German and Spanish.
+LETTERS = {"eansirt": 0.083, "odluch": 0.043, "mpgbfvw": 0.0173, "kyzjqx": 0.0055}
+# How often a small letter (a), capital (A), digit (0) or separator (-) follows another in names, paths and slugs.
+FOLLOWS = {"aa": 0.78, "aA": 0.08, "a0": 0.05, "a-": 0.09, "Aa": 0.55, "AA": 0.33, "A0": 0.05, "A-": 0.07,
+           "0a": 0.08, "0A": 0.06, "00": 0.66, "0-": 0.20, "-a": 0.55, "-A": 0.20, "-0": 0.20, "--": 0.05}
 TEST_LIMIT = 3.3  # standard deviations; a random token fails a test about once in a thousand
 STEPS = 8  # histogram steps for each factor of ten of a p-value
 
@@ -45,14 +53,26 @@ def _sum(values: Column, of) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, x: total + of(x).cast("double"))
 
 
+def _log_text(same: Column, kinds: Column) -> Column:
+    """How much likelier a token is as written text than as random signs of the kinds it has, as a logarithm."""
+    count = lambda whole, pattern: F.length(whole) - F.length(F.regexp_replace(whole, pattern, ""))
+    parts = [(count(same, f"(?i)[{letters}]"), rate) for letters, rate in LETTERS.items()]
+    parts += [(count(kinds, "0"), 1 / 10), (count(kinds, "-"), 1 / 2)]
+    parts += [(count(kinds, f"{pair[0]}(?={pair[1]})"), rate) for pair, rate in FOLLOWS.items()]
+    likelihood = sum((number * math.log(rate) for number, rate in parts), F.lit(math.log(1 / 4)))
+    size = 10 + 26 * kinds.contains("a").cast("int") + 26 * kinds.contains("A").cast("int") + 2 * kinds.contains("-").cast("int")
+    return likelihood + F.length(same) * F.log(size.cast("double"))
+
+
 def battery(value: Column) -> Column:
     """Test results of one token: ``uniform``, ``runs`` and ``serial`` in standard deviations, and ``p_text``.
 
-    ``p_text`` is the chance that written text of this length repeats signs as rarely.
+    ``p_text`` bounds the chance that written text is spelt as unlike text as this token.
     """
-    hexes, base32, base64 = ALPHABETS
+    hexes, base32, small, capital, base64 = ALPHABETS
     same = F.translate(value, "-_", "+/")
-    alphabet = F.when(same.rlike("^[0-9a-f]+$"), hexes).when(same.rlike("^[A-Z2-7]+$"), base32).otherwise(base64)
+    alphabet = F.when(same.rlike("^[0-9a-f]+$"), hexes).when(same.rlike("^[A-Z2-7]+$"), base32).when(
+        same.rlike("^[0-9a-z]+$"), small).when(same.rlike("^[0-9A-Z]+$"), capital).otherwise(base64)
 
     def tests(x: Column) -> Column:
         places, size, n = x["places"], F.length(x["alphabet"]).cast("double"), F.size(x["places"]).cast("double")
@@ -66,13 +86,12 @@ def battery(value: Column) -> Column:
         runs = (changes - (n - 1) / 2) / (F.sqrt(n - 1) / 2)
         product = _sum(pairs, lambda p: (p["a"] - middle) * (p["b"] - middle))
         serial = product / (F.sqrt(n - 1) * (size * size - 1) / 12)
-        expected = REPEAT_RATE * n * (n - 1) / 2
-        z = ((squares - n) / 2 - expected) / F.sqrt(2 * expected)
-        # A logistic curve follows the normal distribution closely enough here.
-        p_text = 1 / (1 + F.exp(-1.5976 * z - 0.07056 * z * z * z))
+        # A likelihood ratio of c or more has a chance of at most 1/c; eight sets of kinds could be chosen from.
+        p_text = F.least(F.lit(1.0), 8 * F.exp(_log_text(x["same"], x["kinds"])))
         return F.struct(uniform.alias("uniform"), runs.alias("runs"), serial.alias("serial"), p_text.alias("p_text"))
 
-    given = F.struct(alphabet.alias("alphabet"), F.transform(
+    kinds = F.translate(same, "".join(ALPHABETS)[-64:], "A" * 26 + "a" * 26 + "0" * 10 + "--")
+    given = F.struct(alphabet.alias("alphabet"), same.alias("same"), kinds.alias("kinds"), F.transform(
         F.split(same, ""), lambda c: F.instr(alphabet, c) - 1).alias("places"))
     return F.transform(F.array(given), tests)[0]
 
@@ -91,7 +110,7 @@ def secret_spans(docs: DataFrame, text: str = "text", rate: float = 0.01) -> Dat
     """``docs`` with ``sure_spans`` and ``more_spans``, arrays of kind, start, end, value and context.
 
     Null text counts as empty and has no spans. Other columns stay as they are; columns with
-    these two names are replaced. Only a histogram of p-values reaches the driver.
+    these two names are replaced. Only histograms of p-values reach the driver.
     """
     content = F.coalesce(F.col(text), F.lit(""))
     found = docs.withColumns({"sure_spans": known_secrets(content), "more_spans": pattern_spans(content, "random", TOKEN)})
@@ -99,10 +118,15 @@ def secret_spans(docs: DataFrame, text: str = "text", rate: float = 0.01) -> Dat
     tested = F.transform(free, lambda s: F.struct(s.alias("span"), battery(s["value"]).alias("tests")))
     found = found.withColumn("more_spans", tested)
     step = lambda t: F.floor(-STEPS * F.log10(F.greatest(t["tests"]["p_text"], F.lit(1e-30)))).cast("int")
+    # Classes of length, each 1.4 times as long as the one before.
+    length = lambda t: F.least(F.floor(2 * F.log2(F.length(t["span"]["value"]) / 20)), F.lit(8)).cast("int")
     # The outer form keeps Spark from adding a filter that searches all texts once more.
-    counted = found.select(F.explode_outer(F.transform("more_spans", step)).alias("step")).filter("step is not null").groupBy("step").count().collect()
-    limit = discovery_limit({row["step"]: row["count"] for row in counted}, rate)
-    random = F.filter("more_spans", lambda t: (step(t) >= limit) & (t["tests"]["uniform"] < TEST_LIMIT)
+    places = F.explode_outer(F.transform("more_spans", lambda t: F.struct(length(t).alias("length"), step(t).alias("step"))))
+    counts: dict[int, dict[int, int]] = defaultdict(dict)
+    for row in found.select(places.alias("at")).filter("at is not null").groupBy("at.length", "at.step").count().collect():
+        counts[row["length"]][row["step"]] = row["count"]
+    limits = F.array(*(F.lit(discovery_limit(counts[n], rate)) for n in range(9)))
+    random = F.filter("more_spans", lambda t: (step(t) >= F.element_at(limits, length(t) + 1)) & (t["tests"]["uniform"] < TEST_LIMIT)
                       & (F.abs(t["tests"]["runs"]) < TEST_LIMIT) & (F.abs(t["tests"]["serial"]) < TEST_LIMIT))
     return found.withColumn("more_spans", F.transform(random, lambda t: t["span"]).cast(SPANS))
 
