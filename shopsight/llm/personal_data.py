@@ -1,17 +1,18 @@
 """Personal data in texts, found by rules and weighed by weak supervision.
 
 Rules give sure spans: mail and IP addresses, card and phone numbers. Looser number
-patterns give further candidates. Three labelers vote on every candidate: the strict
-rule, a gazetteer of known prefixes and endings, and the words in front of it.
+patterns give further candidates. Three labelers, each of which can vote either way,
+judge every candidate: its prefix, the words in front of it, and its shape.
 Expectation-maximisation over the counts of vote patterns estimates how reliable each
-labeler is, without labelled data, and yields the classifier that decides on the
-candidates which no rule confirms. Sure spans always stay.
+labeler is, without labelled data. A logistic classifier on features of the span then
+learns these probabilities and decides on the candidates. Sure spans always stay.
 """
 
 from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,15 +28,8 @@ RULES = {
 }
 # A local phone number: groups of digits without a country code.
 LOOSE = {"number": r"(?<![0-9+.-])\(?[0-9]{2,5}\)?[\x20./-][0-9]{3,5}[\x20.-][0-9]{2,5}(?![0-9.-])"}
-GAZETTEER = {
-    "email": r"\.(?:com|org|net|edu|gov|info|io|de|fr|es|uk|eu)$",
-    "ip": r"^(?:10|127|172|192)\.",
-    "card": r"^(?:4|5[1-5]|3[47]|6)",
-    "phone": r"^\+(?:1|7|2[07]|3[0-469]|4[0-9]|5[1-8]|6[0-6]|8[1246]|9[0-58])",
-    "number": r"^\(?0",
-}
 CUES = r"(?i)(?:mail|write|phone|tel|call|fax|mobile|contact|card|visa|ip|host|server|address)\W*(?:\w+\W+)?$"
-LABELERS = ("rule", "gazetteer", "context")
+LABELERS = ("prefix", "context", "shape")
 
 
 def _passes_luhn(digits: Column) -> Column:
@@ -58,13 +52,17 @@ def rule_spans(text: Column) -> Column:
     return F.concat(*(found[kind] for kind in RULES))
 
 
-def _votes(span: Column, sure: bool) -> Column:
-    """One sign for each labeler: 1 for personal data, 0 against."""
-    known = F.lit(False)
-    for kind, pattern in GAZETTEER.items():
-        known = known | ((span["kind"] == kind) & span["value"].rlike(pattern))
-    return F.concat(F.lit("1" if sure else "0"), known.cast("int").cast("string"),
-                    span["before"].rlike(CUES).cast("int").cast("string"))
+def _features(span: Column) -> Column:
+    """One sign, 0 or 1, for each feature of a candidate; the first ones are the labelers' votes."""
+    value, before = span["value"], span["before"]
+    digits = F.length(F.regexp_replace(value, "[^0-9]", ""))
+    thousands = value.rlike(r"^[0-9]{2,3}([\x20.])[0-9]{3}\1[0-9]{3}$") & ~value.startswith("0")
+    features = [
+        value.rlike(r"^\(?0|^\("), before.rlike(CUES), digits.between(9, 12) & ~thousands,
+        value.contains("-"), value.contains("/"), value.contains("."), value.rlike("[0-9]{4}$"),
+        before.rlike(r"[0-9$\x{20AC}\x{A3}%#]\W*$"), before.rlike(r":\s*$"),
+    ]
+    return F.concat(*(feature.cast("int").cast("string") for feature in features))
 
 
 def fit_votes(counts: dict[str, int], rounds: int = 100) -> dict[str, float]:
@@ -93,22 +91,52 @@ def fit_votes(counts: dict[str, int], rounds: int = 100) -> dict[str, float]:
     return share
 
 
+def fit_classifier(counts: dict[str, int], share: dict[str, float], steps: int = 30) -> list[float]:
+    """Weights of a logistic classifier, the constant first, that learns ``share`` of each candidate's votes.
+
+    ``counts`` says how often each combination of features occurs.
+    """
+    signs = np.array([[1, *map(int, features)] for features in counts], float)
+    wanted = np.array([share[features[:len(LABELERS)]] for features in counts])
+    # Large tables count like 10,000 candidates, so the pull towards zero stays the same.
+    often = np.array(list(counts.values()), float)
+    often *= min(1.0, 10_000 / often.sum())
+    weights = np.zeros(signs.shape[1])
+    for _ in range(steps):
+        guess = 1 / (1 + np.exp(-np.clip(signs @ weights, -30, 30)))
+        slope = signs.T @ (often * (guess - wanted)) + 0.1 * weights
+        bend = (signs * (often * guess * (1 - guess))[:, None]).T @ signs + 0.1 * np.eye(len(weights))
+        move = np.linalg.solve(bend, slope)
+        weights -= move / max(1.0, np.abs(move).max() / 2)
+    return weights.tolist()
+
+
 def personal_spans(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with ``sure_spans`` and ``more_spans``, arrays of kind, start, end, value and context.
 
     Null text counts as empty and has no spans. Other columns stay as they are; columns
-    with these two names are replaced. Only the counts of eight vote patterns reach the driver.
+    with these two names are replaced. Only the counts of the 512 combinations of features reach the driver.
     """
     content = F.coalesce(F.col(text), F.lit(""))
     found = docs.withColumns({"sure_spans": rule_spans(content), "more_spans": pattern_spans(content, "number", LOOSE["number"])})
     free = F.filter("more_spans", lambda s: ~F.exists("sure_spans", lambda o: (o["start"] < s["end"]) & (s["start"] < o["end"])))
     found = found.withColumn("more_spans", free)
-    votes = F.concat(F.transform("sure_spans", lambda s: _votes(s, True)), F.transform("more_spans", lambda s: _votes(s, False)))
     # The outer form keeps Spark from adding a filter that searches all texts once more.
-    counted = found.select(F.explode_outer(votes).alias("votes")).filter("votes is not null").groupBy("votes").count().collect()
-    share = fit_votes({row["votes"]: row["count"] for row in counted})
-    accepted = [pattern for pattern, probability in share.items() if probability >= 0.5]
-    return found.withColumn("more_spans", F.filter("more_spans", lambda s: _votes(s, False).isin(accepted)))
+    seen = found.select(F.explode_outer(F.transform("more_spans", _features)).alias("features")).filter("features is not null")
+    counts = {row["features"]: row["count"] for row in seen.groupBy("features").count().orderBy("features").collect()}
+    if not counts:
+        return found
+    votes: dict[str, int] = {}
+    for features, count in counts.items():
+        votes[features[:len(LABELERS)]] = votes.get(features[:len(LABELERS)], 0) + count
+    constant, *weights = fit_classifier(counts, fit_votes(votes))
+
+    def personal(span: Column) -> Column:
+        bits = F.transform(F.split(_features(span), ""), lambda bit: bit.cast("double"))
+        weighed = F.zip_with(bits, F.array(*map(F.lit, weights)), lambda bit, weight: bit * weight)
+        return F.aggregate(weighed, F.lit(constant), lambda total, x: total + x) >= 0
+
+    return found.withColumn("more_spans", F.filter("more_spans", personal))
 
 
 def document_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
