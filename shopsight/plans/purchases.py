@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopsight.operators import coverage, labels, metrics, purchases, sketches
+from shopsight.operators import coverage, customers, labels, metrics, products, purchases, sketches
 from shopsight.sources import tables
 
 
@@ -104,3 +104,19 @@ def approx_top_products(spark: SparkSession, root: str) -> DataFrame:
 
 def classifier_label_agreement(spark: SparkSession, root: str) -> DataFrame:
     return labels.classifier_label_agreement(tables.movie_review(spark, root), tables.review_labels(spark, root))
+
+
+def credit_note_matching(spark: SparkSession, root: str) -> DataFrame:
+    return products.credit_note_matching(_p(spark, root))
+
+
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    return products.products_bought_together(_p(spark, root))
+
+
+def customer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    return customers.customer_cohort_retention(_p(spark, root))
+
+
+def shopping_sessions(spark: SparkSession, root: str) -> DataFrame:
+    return customers.shopping_sessions(_p(spark, root))

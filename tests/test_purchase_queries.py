@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from shopsight.operators import customers_sql, products_sql
 from shopsight.operators import purchases_sql as sql
 from shopsight.plans import purchases as q
 from tests.oracle import assert_same_rows, duckdb_rows
@@ -27,6 +28,10 @@ CASES = {
     "new_customer_keys": sql.NEW_CUSTOMER_KEYS_SQL,
     "metrics_drift_vs_prior": sql.METRICS_DRIFT_VS_PRIOR_SQL,
     "classifier_label_agreement": sql.CLASSIFIER_LABEL_AGREEMENT_SQL,
+    "credit_note_matching": products_sql.CREDIT_NOTE_MATCHING_SQL,
+    "products_bought_together": products_sql.PRODUCTS_BOUGHT_TOGETHER_SQL,
+    "customer_cohort_retention": customers_sql.CUSTOMER_COHORT_RETENTION_SQL,
+    "shopping_sessions": customers_sql.SHOPPING_SESSIONS_SQL,
 }
 
 
