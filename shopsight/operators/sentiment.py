@@ -19,6 +19,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopsight.functions.text import keyword_flag
+from shopsight.functions.times import utc_date
 from shopsight.operators.labels import latest_known_label
 
 HOLDOUT_MODULUS = 5
@@ -79,5 +81,21 @@ def score_reviews(model: PipelineModel, reviews: DataFrame) -> DataFrame:
                                            (F.col("score") >= 0.5).alias("positive_review"))
 
 
+def sentiment_drift(model: PipelineModel, reviews: DataFrame, arrivals: DataFrame, keyword: str = "good") -> DataFrame:
+    """Share of the reviews arriving on each day (UTC) that the model and the keyword call positive.
+
+    Reviews without an arrival time are left out, and re-sent copies count once. Texts are
+    judged where they are read; only the two flags go through the joins.
+    """
+    judged = (_scored(model, reviews.select("review_id", "review_str", F.coalesce("review_str", F.lit("")).alias("text")))
+              .select("review_id", (F.col("score") >= 0.5).cast("int").alias("by_model"),
+                      F.coalesce(keyword_flag("review_str", keyword), F.lit(False)).cast("int").alias("by_keyword"))
+              .dropDuplicates(["review_id"]))
+    return (judged.join(arrivals.select("review_id", utc_date("received_at").alias("day")), "review_id")
+            .groupBy("day").agg(F.count(F.lit(1)).alias("reviews"), F.avg("by_model").alias("model_share"),
+                                F.avg("by_keyword").alias("keyword_share"))
+            .withColumn("gap", F.col("model_share") - F.col("keyword_share")))
+
+
 def load_sentiment_model(model_uri: str) -> PipelineModel:
     return PipelineModel.load(model_uri)
