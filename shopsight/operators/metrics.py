@@ -58,9 +58,10 @@ def behaviour_metrics(purchases: DataFrame, reviews: DataFrame, keyword: str = "
     return metrics_from_totals(customer_metrics_without_fanout(purchases, reviews, keyword))
 
 
-def metrics_from_totals(totals: DataFrame) -> DataFrame:
-    """Turn once-counted ``P, S, R, G`` into the published join-shaped metrics."""
+def metrics_from_totals(totals: DataFrame, *columns: str) -> DataFrame:
+    """Turn once-counted ``P, S, R, G`` into the published join-shaped metrics, after further ``columns``."""
     return totals.select(
+        *columns,
         F.col("customer_id").cast("int").alias("customer_id"),
         (F.col("amount_spent") * F.col("num_reviews")).cast("decimal(20,4)").alias("amount_spent"),
         (F.col("purchase_lines") * F.col("num_positive_reviews")).cast("bigint").alias("num_positive_reviews"),

@@ -38,9 +38,10 @@ def review_tokens(reviews: DataFrame, stop_words: tuple[str, ...] | None = None)
     )
 
 
-def keyed_reviews(reviews: DataFrame, keyword: str = "good") -> DataFrame:
-    """``(customer_id, positive_review)`` per review; unusable keys become NULL."""
+def keyed_reviews(reviews: DataFrame, keyword: str = "good", *columns: str) -> DataFrame:
+    """``(customer_id, positive_review)`` per review, after further ``columns``; unusable keys become NULL."""
     return reviews.select(
+        *columns,
         review_customer_id("cid").alias("customer_id"),
         keyword_flag("review_str", keyword).alias("positive_review"),
     )

@@ -11,7 +11,7 @@ metrics are the latest row per customer across batches.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopsight.functions.keys import review_customer_id
@@ -24,6 +24,7 @@ PURCHASE_STREAM_SCHEMA = (
     "unit_price decimal(8,3), customer_id int, country string"
 )
 REVIEW_STREAM_SCHEMA = "review_id bigint, cid string, review_str string"
+TOTALS = ("purchase_lines", "amount_spent", "num_reviews", "num_positive_reviews")
 
 
 def customer_totals_stream(purchases: DataFrame, reviews: DataFrame, keyword: str = "good") -> DataFrame:
@@ -41,7 +42,9 @@ def customer_totals_stream(purchases: DataFrame, reviews: DataFrame, keyword: st
         F.sum("reviews").alias("num_reviews"), F.sum("positives").alias("num_positive_reviews"))
 
 
-def _write_batch(out_uri: str):
+def write_batch(out_uri: str):
+    """A sink that writes each batch to its own folder, replacing it when the batch runs again."""
+
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out_uri.rstrip('/')}/batch={batch_id}")
     return write
@@ -56,7 +59,7 @@ def start_behaviour_metrics(spark: SparkSession, purchase_uri: str, review_uri:
     reviews = (spark.readStream.schema(REVIEW_STREAM_SCHEMA)
                .option("maxFilesPerTrigger", files_per_trigger).parquet(review_uri))
     writer = (customer_totals_stream(purchases, reviews, keyword).writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint_uri).foreachBatch(_write_batch(out_uri)))
+              .option("checkpointLocation", checkpoint_uri).foreachBatch(write_batch(out_uri)))
     if processing_time:
         writer = writer.trigger(processingTime=processing_time)
     elif available_now:
@@ -67,8 +70,8 @@ def start_behaviour_metrics(spark: SparkSession, purchase_uri: str, review_uri:
 def current_metrics(spark: SparkSession, out_uri: str) -> DataFrame:
     """The metrics as of the last completed batch: latest totals per customer, join-shaped."""
     updates = spark.read.parquet(out_uri)
-    latest = Window.partitionBy("customer_id").orderBy(F.col("batch").desc())
-    totals = (updates.withColumn("_rank", F.row_number().over(latest)).where("_rank = 1")
+    latest = updates.groupBy("customer_id").agg(F.max_by(F.struct(*TOTALS), "batch").alias("totals"))
+    totals = (latest.select("customer_id", "totals.*")
               .where((F.col("purchase_lines") > 0) & (F.col("num_reviews") > 0)))
     return metrics_from_totals(totals)
 
@@ -89,8 +92,8 @@ def start_new_customer_inserts(spark: SparkSession, purchase_uri: str, review_ur
     purchases and reviews, with its metrics as of that batch.
 
     Stored rows are never updated: later batches skip customers the table
-    already holds. Each batch inserts into its own partition, replaced if the
-    batch is replayed after a restart, so no customer is inserted twice.
+    already holds. A batch that runs again after a restart only inserts
+    customers that are still missing, so none is inserted twice.
     """
     purchases = (spark.readStream.schema(PURCHASE_STREAM_SCHEMA)
                  .option("maxFilesPerTrigger", files_per_trigger).parquet(purchase_uri))
