@@ -96,14 +96,24 @@ def purchase_review_pairs(purchases: DataFrame, reviews: DataFrame, keyword: str
     customer and flag before the join, so that no text goes through it, and large
     counts are cut into chunks of ``copies_at_once``. Joined rows, each standing for a
     chunk of pairs, are dealt evenly to all tasks before the pairs are written out.
+
+    A customer with more than one task's share of all lines is busy, and there are fewer of
+    those than tasks. Their lines are dealt to all tasks for the join, and their chunks copied to each.
     """
+    tasks = int(purchases.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     lines = purchases.where(F.col("customer_id").isNotNull()).select("customer_id", "quantity", "unit_price")
+    counted = lines.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n"))
+    share = F.broadcast(counted.agg((F.sum("n") / tasks).alias("share")))
+    busy = F.broadcast(counted.crossJoin(share).where("n > share").select("customer_id", F.lit(True).alias("busy")))
     counts = (keyed_reviews(reviews, keyword).where(F.col("customer_id").isNotNull())
               .groupBy("customer_id", "positive_review").agg(F.count(F.lit(1)).alias("copies")))
     starts = F.sequence(F.lit(0).cast("bigint"), F.col("copies") - 1, F.lit(copies_at_once).cast("bigint"))
     chunks = counts.withColumn("start", F.explode(starts)).select(
         "customer_id", "positive_review", F.least(F.col("copies") - F.col("start"), F.lit(copies_at_once)).alias("copies"))
-    tasks = int(purchases.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = lines.join(chunks, "customer_id").repartition(tasks)
+    some_task = F.when(F.col("busy"), F.floor(F.rand(seed=1) * tasks).cast("int")).otherwise(0)
+    every_task = F.when(F.col("busy"), F.sequence(F.lit(0), F.lit(tasks - 1))).otherwise(F.array(F.lit(0)))
+    dealt = (lines.join(busy, "customer_id", "left").withColumn("task", some_task).drop("busy")
+             .join(chunks.join(busy, "customer_id", "left").withColumn("task", F.explode(every_task)).drop("busy"), ["customer_id", "task"])
+             .repartition(tasks))
     return dealt.select("customer_id", "quantity", "unit_price", "positive_review",
                         F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("copies"))).alias("_copy")).drop("_copy")

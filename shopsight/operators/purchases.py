@@ -70,11 +70,6 @@ def purchase_quarantine(purchases: DataFrame) -> DataFrame:
             .where(F.col("reason").isNotNull()))
 
 
-def usable_purchases(purchases: DataFrame) -> DataFrame:
-    """Lines usable for spend metrics: the complement of :func:`purchase_quarantine`."""
-    return purchases.where(quarantine_reason().isNull()).select(*PURCHASE_COLUMNS)
-
-
 def duplicate_purchase_lines(purchases: DataFrame) -> DataFrame:
     """Distinct line values occurring at least twice, with their number of copies."""
     return (purchases.groupBy(*PURCHASE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))

@@ -23,14 +23,16 @@ from pyspark.sql import functions as F
 
 from shopsight.functions.keys import review_customer_id
 from shopsight.operators.metrics import behaviour_metrics_from_classified
+from shopsight.operators.purchases import PURCHASE_COLUMNS, quarantine_reason
 from shopsight.operators.reports import average_spend, spending_distribution
 from shopsight.operators.reviews import classify_reviews
-from shopsight.sinks.files import write_csv, write_parquet
+from shopsight.sinks.files import write_csv, write_parquet, write_split
 from shopsight.sinks.warehouse import insert_if_absent, read_metrics_table
-from shopsight.sources.files import read_purchase_extract, read_text_csv
+from shopsight.sources.files import PURCHASE_SCHEMA, read_purchase_extract, read_text_csv
 
 RESULT_SCHEMA = ("customer_id int, amount_spent decimal(20,4), "
                  "num_positive_reviews bigint, num_reviews bigint")
+SPLIT_SCHEMA = f"{PURCHASE_SCHEMA}, reason string, usable boolean"
 
 
 @dataclass(frozen=True)
@@ -91,6 +93,20 @@ def extract_purchases(spark: SparkSession, source: DataFrame, lake: Lake) -> Dat
     return read_purchase_extract(spark, lake.raw_purchases)
 
 
+def split_purchases(purchases: DataFrame, uri: str) -> None:
+    """Write usable lines and quarantined ones, with their reason, to two datasets under ``uri``, from one pass."""
+    reason = quarantine_reason()
+    write_split(purchases.select(*PURCHASE_COLUMNS, reason.alias("reason"), reason.isNull().alias("usable")), uri, "usable")
+
+
+def read_usable_purchases(spark: SparkSession, uri: str) -> DataFrame:
+    return spark.read.schema(SPLIT_SCHEMA).parquet(uri).where("usable").select(*PURCHASE_COLUMNS)
+
+
+def read_quarantined_purchases(spark: SparkSession, uri: str) -> DataFrame:
+    return spark.read.schema(SPLIT_SCHEMA).parquet(uri).where("NOT usable").select(*PURCHASE_COLUMNS, "reason")
+
+
 def classify_raw_reviews(spark: SparkSession, raw_uri: str, clean_uri: str, run_id: str,
                          keyword: str = "good") -> DataFrame:
     """Classify the raw review CSV objects and replace the clean Parquet dataset."""
@@ -159,6 +175,8 @@ def daily_run(spark: SparkSession, purchase_source: DataFrame, incoming_reviews_
         raise ValueError("mode must be 'export' or 'table'")
     if not run_id:
         raise ValueError("run_id is required")
+    if mode == "table" and table_uri is None:
+        raise ValueError("table mode needs table_uri")
     land_reviews(spark, incoming_reviews_uri, lake)
     purchases = extract_purchases(spark, purchase_source, lake)
     classified = classify_raw_reviews(spark, lake.raw_reviews, lake.clean_reviews, run_id, keyword)
@@ -167,7 +185,5 @@ def daily_run(spark: SparkSession, purchase_source: DataFrame, incoming_reviews_
         publish_dashboard(metrics, lake)
         return spark.read.parquet(lake.spending_distribution).orderBy(
             F.split(F.regexp_replace("spending_bin", "\\+", ""), "-")[0].cast("bigint"))
-    if table_uri is None:
-        raise ValueError("table mode needs table_uri")
     today = behaviour_metrics_from_classified(purchases, classified)
     return behaviour_metrics_table_job(spark, today, table_uri, run_id)

@@ -30,6 +30,9 @@ PURCHASE_SCHEMA = (
 
 TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss"
 
+# Text that no field holds. Named as the NULL text, it keeps Spark from reading quoted empty text as NULL too.
+NO_TEXT = "\0"
+
 # Options that keep free text exact in both directions.
 TEXT_CSV_OPTIONS = {
     "header": "true",
@@ -94,13 +97,16 @@ def read_inferred_csv(spark: SparkSession, uri: str,
 def read_purchase_extract(spark: SparkSession, uri: str) -> DataFrame:
     """Read a landed purchase extract back with the source schema.
 
-    ``customer_id`` may be written as ``'1012345.0'`` by other tools, so it is
-    read as exact decimal text and then narrowed to an integer.
+    An empty field is NULL and ``""`` is an empty text. ``customer_id`` may be
+    written as ``'1012345.0'`` by other tools, so it is read as an exact decimal
+    and then narrowed to an integer; an id with a real fraction fails the read.
     """
     schema = PURCHASE_SCHEMA.replace("customer_id int", "customer_id decimal(20,3)")
-    df = (spark.read.schema(schema).options(**TEXT_CSV_OPTIONS).option("mode", "FAILFAST")
+    df = (spark.read.schema(schema).options(**TEXT_CSV_OPTIONS).option("mode", "FAILFAST").option("nullValue", NO_TEXT)
           .option("timestampNTZFormat", TIMESTAMP_TEXT).csv(uri))
-    return df.withColumn("customer_id", F.col("customer_id").cast("int"))
+    customer = F.col("customer_id")
+    fraction = F.raise_error(F.concat(F.lit("not a customer id: "), customer.cast("string")))
+    return df.withColumn("customer_id", F.when(customer != F.floor(customer), fraction).otherwise(customer).cast("int"))
 
 
 def read_parquet_glob(spark: SparkSession, folder: str, pattern: str = "*.parquet") -> DataFrame:
@@ -108,17 +114,6 @@ def read_parquet_glob(spark: SparkSession, folder: str, pattern: str = "*.parque
     return spark.read.option("pathGlobFilter", pattern).parquet(folder)
 
 
-def read_prefix(spark: SparkSession, root: str, prefix: str, fmt: str = "csv", **options) -> DataFrame:
-    """Read every data object under ``root/prefix/`` at any depth, in place.
-
-    The prefix is a folder: ``raw/user_purchase`` does not select
-    ``raw/user_purchase_archive/``. Each row carries its object key as ``path``.
-    """
-    base = f"{root.rstrip('/')}/{prefix.strip('/')}"
-    df = spark.read.format(fmt).option("recursiveFileLookup", "true").options(**options).load(base)
-    return df.withColumn("path", object_key(F.col("_metadata.file_path"), root))
-
-
 def object_key(file_path, root: str):
     """Object key of a file: its path relative to the bucket root."""
     marker = "/" + re.sub(r"^[a-zA-Z0-9]+:/*", "", root).strip("/") + "/"

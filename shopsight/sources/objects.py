@@ -26,8 +26,7 @@ def object_kind(name: Column) -> Column:
 
 
 def expected_header(path: Column) -> Column:
-    in_reviews = path.startswith(REVIEW_FOLDER + "/") & ~F.substring(path, len(REVIEW_FOLDER) + 2, 1 << 30).contains("/")
-    return F.when(in_reviews, REVIEW_HEADER).otherwise(PURCHASE_HEADER)
+    return F.when(path.startswith(REVIEW_FOLDER + "/"), REVIEW_HEADER).otherwise(PURCHASE_HEADER)
 
 
 def without_quoted(body: Column) -> Column:
@@ -59,16 +58,3 @@ def landing_file_validation(objects: DataFrame) -> DataFrame:
     return found.select("path", "kind", F.when(data, first == expected_header(F.col("path"))).alias("header_ok"),
                         F.when(data, record_count(F.col("lines"))).alias("records"),
                         F.when(data, ~broken & (F.size(fields) <= 1)).alias("well_formed"))
-
-
-def prefix_scan(objects: DataFrame, prefix: str = "raw/user_purchase") -> DataFrame:
-    """Data objects under ``prefix`` treated as a folder, with their CSV record counts.
-
-    Selected are keys starting with ``prefix + '/'`` at any depth whose last
-    segment does not start with ``.`` or ``_``.
-    """
-    folder = prefix.rstrip("/") + "/"
-    name = F.substring_index("path", "/", -1)
-    selected = objects.where(F.col("path").startswith(folder)
-                             & ~name.startswith(".") & ~name.startswith("_"))
-    return selected.select("path", record_count(record_lines(without_quoted(F.col("body")))).alias("records"))

@@ -17,9 +17,11 @@ def start_review_classification(spark: SparkSession, raw_uri: str, clean_uri: st
     The file source lists new objects in modification-time order and skips
     names starting with ``_`` or ``.``; its checkpointed log guarantees that
     every object is processed once, and the Parquet sink commits each batch
-    exactly once.
+    exactly once. Objects in sub-folders are read too, and a record with the
+    wrong number of fields stops the job instead of being cut or padded.
     """
     raw = (spark.readStream.schema("cid string, review_str string").options(**TEXT_CSV_OPTIONS)
+           .option("recursiveFileLookup", "true").option("mode", "FAILFAST")
            .option("maxFilesPerTrigger", files_per_trigger).csv(raw_uri))
     writer = (classify_reviews(raw, run_id=run_id, keyword=keyword).writeStream.format("parquet")
               .outputMode("append").option("checkpointLocation", checkpoint_uri).option("path", clean_uri))
