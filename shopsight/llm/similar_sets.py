@@ -209,8 +209,8 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     first = F.min(F.struct("doc_id", "print")).alias("first")
     sources = written(described.filter("doc_id is not null").groupBy("set_id").agg(first, F.min("spare").alias("spare"))
                       .join(lone, "set_id", "left").filter("coalesce(lone, 0) <= spare").select("first.*"), "sources")
-    own_texts = (_likely(texts, sources, ["doc_id", "print"]).join(sources, ["doc_id", "print"], "left_semi")
-                 .dropDuplicates(["doc_id", "print"]))
+    # An inner join: Spark would move a semi join below the bitmap, and so shuffle every text.
+    own_texts = _likely(texts, sources, ["doc_id", "print"]).join(sources, ["doc_id", "print"]).dropDuplicates(["doc_id", "print"])
     sets = written(_shingle_sets(own_texts, width), "shingles")
 
     signed = _signed(sets, percent)
