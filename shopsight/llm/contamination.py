@@ -16,6 +16,7 @@ from shopsight.llm.scratch import written
 from shopsight.sources.tables import load_table
 
 BROADCAST_ROWS = 500_000
+LEAST_WORDS = 3
 
 
 def _words(text: Column) -> Column:
@@ -24,14 +25,26 @@ def _words(text: Column) -> Column:
     return F.transform(F.filter(words, lambda w: w != ""), lambda w: F.xxhash64(w))
 
 
-def with_shingles(texts: DataFrame, width: int) -> DataFrame:
-    """``texts`` with ``shingles``, hashes of all runs of ``width`` words; of all words if there are fewer."""
+def with_shingles(texts: DataFrame, width: int, shorter: list[int] | None = None) -> DataFrame:
+    """``texts`` with ``shingles``, hashes of all runs of ``width`` words; of all words if there are fewer.
+
+    Texts that are longer than a width in ``shorter`` also have their runs of that width.
+    """
     hashed = texts.withColumn("words", _words(F.col("text")))
     count = F.size("words")
-    runs = F.transform(F.sequence(F.lit(1), count - (width - 1)),
-                       lambda i: F.xxhash64(*(F.element_at("words", (i + k).cast("int")) for k in range(width))))
-    short = F.when(count > 0, F.array(F.xxhash64(F.col("words")))).otherwise(F.array().cast("array<long>"))
-    return hashed.withColumn("shingles", F.when(count >= width, runs).otherwise(short)).drop("words")
+    none = F.array().cast("array<long>")
+
+    def runs(of: int) -> Column:
+        return F.transform(F.sequence(F.lit(1), count - (of - 1)),
+                           lambda i: F.xxhash64(*(F.element_at("words", (i + k).cast("int")) for k in range(of))))
+
+    shingles = F.when(count >= width, runs(width))
+    for few in range(1, width):
+        shingles = shingles.when(count == few, runs(few))
+    shingles = shingles.otherwise(none)
+    for few in shorter or []:
+        shingles = F.concat(shingles, F.when(count > few, runs(few)).otherwise(none))
+    return hashed.withColumn("shingles", shingles).drop("words")
 
 
 def item_signatures(items: DataFrame, percent: int) -> DataFrame:
@@ -48,21 +61,25 @@ def contained_items(docs: DataFrame, benchmark: DataFrame, width: int = 5, perce
     """``doc_id``, ``item_id`` and ``containment`` for each benchmark item that a document contains.
 
     A document contains an item if it has ``percent`` of the item's distinct shingles or
-    more. Items and documents without words never match; rows whose id is null are left
-    out; rows with the same ids give one row, with their largest containment.
+    more. An item with fewer words than ``width`` must be there as a whole, with its words in
+    a row; items of under ``LEAST_WORDS`` words say too little about a longer text, and match
+    documents that consist of them only. Items and documents without words never match; rows
+    whose id is null are left out; rows with the same ids give one row, with their largest containment.
     """
-    items = written(with_shingles(benchmark.select("item_id", "text").filter("item_id is not null"), width)
-                    .select("item_id", F.array_distinct("shingles").alias("shingles")), "items")
+    named = benchmark.select("item_id", "text").filter("item_id is not null")
+    items = written(with_shingles(named, width).select("item_id", F.array_distinct("shingles").alias("shingles")), "items")
+    lengths = named.select(F.size(_words(F.col("text"))).alias("n")).filter(F.col("n").between(LEAST_WORDS, width - 1)).distinct()
+    shorter = sorted(row.n for row in lengths.collect())  # fewer than ``width`` numbers
     signatures = written(item_signatures(items, percent).distinct(), "item-signatures")
     texts = docs.select("doc_id", "text").filter("doc_id is not null")
     # Signatures of a benchmark are small as a rule; beyond the checked size the join is shuffled.
     small = signatures.count() <= BROADCAST_ROWS
     probe = F.broadcast(signatures) if small else signatures
     # The outer form keeps Spark from adding a filter that computes all shingles once more; the join drops nulls.
-    found = written(with_shingles(texts, width).select("doc_id", F.explode_outer("shingles").alias("shingle"))
+    found = written(with_shingles(texts, width, shorter).select("doc_id", F.explode_outer("shingles").alias("shingle"))
                     .join(probe, "shingle").select("doc_id", "item_id").distinct(), "found")
 
-    sources = with_shingles(texts.join(found.select("doc_id").distinct(), "doc_id", "left_semi"), width)
+    sources = with_shingles(texts.join(found.select("doc_id").distinct(), "doc_id", "left_semi"), width, shorter)
     pairs = (sources.select("doc_id", F.col("shingles").alias("held")).join(found, "doc_id").join(items, "item_id"))
     share = F.size(F.array_intersect("shingles", "held")) / F.size("shingles")
     return (pairs.select("doc_id", "item_id", share.alias("containment")).filter(F.col("containment") * 100 >= percent)

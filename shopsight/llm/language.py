@@ -125,8 +125,10 @@ def train(examples: DataFrame, text: str = "text", language: str = "lang", docum
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     parts = labelled.select("lang", F.xxhash64("text").alias("draw"), F.substring(
         "text", F.greatest(F.lit(1), (F.length("text") / 3).cast("int")), F.lit(WINDOW)).alias("text"))
-    # A language's share is drawn so that a few more than are needed remain; copies count once.
-    chosen = parts.groupBy("lang").agg(F.count("*").alias("n")).join(parts, "lang").filter(
+    # A language's share is drawn so that a few more than are needed remain. Copies count once here too:
+    # a language made of few texts keeps them all. There is a count for each output of the network, so the table is small.
+    counts = parts.groupBy("lang").agg(F.approx_count_distinct("draw", 0.02).alias("n"))
+    chosen = parts.join(F.broadcast(counts), "lang").filter(
         F.pmod("draw", F.lit(1 << 30)) < F.lit(1 << 30) * (1.2 * documents) / F.col("n")).distinct().toPandas()
     languages = sorted(chosen["lang"].unique())
     network = ByteNetwork.fresh([*languages, UNDETERMINED] if unknown and languages else languages, seed)
@@ -144,8 +146,11 @@ def train(examples: DataFrame, text: str = "text", language: str = "lang", docum
         # Half of the windows are cut short, so that short texts are judged as carefully as long ones.
         for row in windows[::2]:
             row[rng.integers(20, WINDOW):] = ord(" ")
+    # Each language weighs the same: windows of the rarer ones come up again within a round.
+    most = np.bincount(labels).max()
+    even = np.concatenate([np.resize(np.flatnonzero(labels == label), most) for label in np.unique(labels)])
     for number in range(rounds):
-        order = rng.permutation(len(labels))
+        order = rng.permutation(even)
         for begin in range(0, len(order), 32):
             batch = order[begin:begin + 32]
             network.learn(windows[batch], labels[batch], 0.2 * (1 - number / rounds))

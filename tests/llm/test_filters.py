@@ -9,15 +9,15 @@ from shopsight.llm.language import document_languages, identified, train
 from shopsight.sources.tables import load_table
 
 
-def shingles(text):
+def shingles(text, width=5):
     words = (text or "").lower().split()
-    return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
+    return {tuple(words[i:i + width]) for i in range(max(1, len(words) - width + 1))} if words else set()
 
 
 def test_contained_items_are_those_of_an_exact_search(spark):
     rng = random.Random(2)
     some = lambda n: [f"w{rng.randrange(300)}" for _ in range(n)]
-    items = [(i, some(rng.choice([2, 6, 15, 40, 60]))) for i in range(30)]
+    items = [(i, some(rng.choice([2, 3, 4, 6, 15, 40, 60]))) for i in range(40)]
     texts = [None, "", "w1"]
     for _ in range(150):
         inside = list(rng.choice(items)[1])
@@ -31,7 +31,8 @@ def test_contained_items_are_those_of_an_exact_search(spark):
     for d, text in enumerate(texts):
         for i, words in items:
             item = shingles(" ".join(words))
-            share = len(item & shingles(text)) / len(item)
+            # Items of three or four words are searched as a whole, shorter ones only as whole documents.
+            share = len(item & shingles(text, len(words) if 3 <= len(words) < 5 else 5)) / len(item)
             if share >= 0.8:
                 want[d, i] = share
     assert found == want and len(want) > 50
@@ -44,6 +45,16 @@ def test_held_out_languages(spark, data_dir):
     assert sum(r.lang == r.lang_pred for r in found) / len(found) > 0.93
 
 
+def test_a_language_of_few_repeated_texts_is_learned(spark):
+    german = [f"der Hund und das kleine Haus nummer {chr(97 + i)} stehen nicht weit von hier" for i in range(20)]
+    rows = spark.range(60_000).selectExpr(f"element_at(array({str(german)[1:-1]}), int(id % 20) + 1) AS text", "'de' AS lang")
+    english = [(f"the dog and the little house number {i} are not far from here", "en") for i in range(300)]
+    network = train(rows.union(spark.createDataFrame(english, rows.schema)), documents=200)
+    assert network.languages == ["de", "en"]
+    asked = spark.createDataFrame([("die Kinder stehen nicht weit von hier",), ("the children are not far from here",)], "text string")
+    assert {r.lang_pred for r in identified(asked, network).collect()} == {"de", "en"}
+
+
 def test_odd_texts_and_tables(spark):
     network = train(spark.createDataFrame([("the cat and that", "en"), ("der Hund und das", "de"), (None, "en"), ("x", None)], "text string, lang string"))
     rows = [(1, None, 1), (2, "", 1), (3, "123 !?", 1), (4, "der " * 5000, 1)]
