@@ -23,6 +23,7 @@ WINDOW = 256
 WIDTHS = (2, 3, 4)
 FILTERS = 16
 BYTE_SIZE = 8
+AT_ONCE = 128  # windows that a task judges together
 SAMPLE_DOCUMENTS = 1500  # labelled documents of each language that training reads at most
 UNDETERMINED = "und"
 
@@ -168,9 +169,9 @@ def identified(docs: DataFrame, network: ByteNetwork, text: str = "text") -> Dat
     def scored(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         windows, owner = text_windows(texts)
         total = np.zeros((len(texts), len(network.languages)))
-        for begin in range(0, len(windows), 512):
-            scores = network.log_probabilities(network.pooled(windows[begin:begin + 512])[0])
-            np.add.at(total, owner[begin:begin + 512], scores)
+        for begin in range(0, len(windows), AT_ONCE):
+            scores = network.log_probabilities(network.pooled(windows[begin:begin + AT_ONCE])[0])
+            np.add.at(total, owner[begin:begin + AT_ONCE], scores)
         count = np.bincount(owner, minlength=len(texts))
         share = np.exp(total / np.maximum(count, 1)[:, None])
         share /= share.sum(axis=1, keepdims=True)
