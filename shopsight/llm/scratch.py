@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopsight.workspace import ensure_checkpoint_dir
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def fresh_folder(spark: SparkSession, name: str) -> str:
     """A path not used before, under the folder that ``spark.checkpoint.dir`` names."""
@@ -15,8 +17,16 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
 
 
 def written(frame: DataFrame, name: str) -> DataFrame:
-    """``frame`` written to the shared scratch folder as Parquet, and read again."""
+    """``frame`` written to the shared scratch folder as Parquet, and read again.
+
+    Nothing reads the shuffle files of the finished step again, so Spark is asked to remove them at once.
+    """
     spark = frame.sparkSession
     path = fresh_folder(spark, name)
-    frame.write.parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        frame.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.schema(frame.schema).parquet(path)

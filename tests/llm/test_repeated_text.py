@@ -5,7 +5,9 @@ from __future__ import annotations
 import hashlib
 import random
 
-from shopsight.llm.repeated_text import LENGTH, without_repeats
+import pytest
+
+from shopsight.llm.repeated_text import BLOCK_BYTES, LENGTH, without_repeats
 
 
 def expected(rows):
@@ -28,7 +30,8 @@ def expected(rows):
     return out
 
 
-def test_removed_bytes_equal_an_exhaustive_search(spark):
+@pytest.mark.parametrize("block_bytes", [BLOCK_BYTES, 3000, 100])
+def test_removed_bytes_equal_an_exhaustive_search(spark, block_bytes):
     rng = random.Random(4)
     word = lambda: "".join(rng.choice("abcdé") for _ in range(rng.randint(2, 7)))
     passages = [" ".join(word() for _ in range(n)) for n in (8, 9, 10, 12, 30, 200)] + ["=" * 300, "ab" * 90]
@@ -40,7 +43,7 @@ def test_removed_bytes_equal_an_exhaustive_search(spark):
     rng.shuffle(texts)
     rows = list(enumerate(texts))
     docs = spark.createDataFrame([(i, t, 1) for i, t in rows] + [(None, "x" * 60, 1)], "doc_id long, text string, start int")
-    found = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in without_repeats(docs).collect()}
+    found = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in without_repeats(docs, block_bytes).collect()}
     assert found.pop(None)[:3] == (60, 0, 0)
     assert found == expected(rows)
 
