@@ -10,6 +10,7 @@ carries the answer back to every occurrence.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 from collections.abc import Iterator
 
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopsight.llm.scratch import written
-from shopsight.llm.text_arrays import gather_ranges, mix, powers, text_slices, utf8_bytes
+from shopsight.llm.text_arrays import SLICE_BYTES, gather_ranges, mix, powers, text_slices, utf8_bytes
 from shopsight.sources.tables import load_table
 
 LENGTH = 50
@@ -28,6 +29,13 @@ LONGEST_PHRASE = 64  # starts in a phrase at most; only periodic text reaches it
 BLOCK_BYTES = 1 << 22  # of phrases in one suffix array; a trigger with more is searched by all tasks
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
+_BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64))
+_usual_powers = functools.cache(lambda base: powers(2 * SLICE_BYTES, base))
+
+
+def _powers(count: int, base: int) -> np.ndarray:
+    """Powers of ``base``, kept for the next slice of texts unless a text is very long."""
+    return _usual_powers(base)[:count] if count <= 2 * SLICE_BYTES else powers(count, base)
 
 
 def phrase_triggers(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -37,9 +45,9 @@ def phrase_triggers(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray,
     """
     if len(data) < LENGTH:
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    weighted = mix(data.astype(np.uint64) + np.uint64(1)) * powers(len(data), _BASE)
+    weighted = _BYTE_VALUES[data] * _powers(len(data), _BASE)
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(weighted)])
-    least = mix((sums[TRIGGER:] - sums[:-TRIGGER]) * powers(len(data) - TRIGGER + 1, _INVERSE))
+    least = mix((sums[TRIGGER:] - sums[:-TRIGGER]) * _powers(len(data) - TRIGGER + 1, _INVERSE))
     window, reached = LENGTH - TRIGGER + 1, 1
     while reached < window:
         step = min(reached, window - reached)
@@ -76,28 +84,22 @@ def _phrases(texts: DataFrame) -> DataFrame:
         for batch in batches:
             for part in text_slices(batch, "text"):
                 data, offsets = utf8_bytes(part.column("text"))
-                raw = data.tobytes()
                 at, trigger = phrase_triggers(data, offsets)
-                edges = np.searchsorted(at, offsets)
-                keys, prints, shared = (part.column(x) for x in ("doc_id", "print", "shared"))
-                rows, starts, phrases, triggers = [], [], [], []
-                for row in range(part.num_rows):
-                    mine, own = at[edges[row]:edges[row + 1]], trigger[edges[row]:edges[row + 1]]
-                    if not len(mine):
-                        continue
-                    cuts = np.append(np.flatnonzero(np.concatenate([[True], own[1:] != own[:-1]])), len(mine))
-                    wanted = np.isin(own[cuts[:-1]], shared[row].values.to_numpy().view(np.uint64))
-                    for a, b in zip(cuts[:-1][wanted].tolist(), cuts[1:][wanted].tolist()):
-                        for first in range(a, b, LONGEST_PHRASE):
-                            start, last = int(mine[first]), int(mine[min(first + LONGEST_PHRASE, b) - 1])
-                            rows.append(row)
-                            starts.append(start - int(offsets[row]))
-                            phrases.append(raw[start:last + LENGTH])
-                            triggers.append(own[first])
-                taken = pa.array(rows, pa.int64())
+                heads = np.flatnonzero(np.concatenate([[True], (trigger[1:] != trigger[:-1]) | (np.diff(at) > 1)])[: len(at)])
+                ends = np.append(heads[1:], len(at))[: len(heads)]
+                wanted = np.isin(trigger[heads], part.column("shared").flatten().to_numpy().view(np.uint64))
+                heads, ends = heads[wanted], ends[wanted]
+                pieces = -(-(ends - heads) // LONGEST_PHRASE)
+                within = gather_ranges(np.zeros(len(heads), np.int64), pieces) * LONGEST_PHRASE
+                first = np.repeat(heads, pieces) + within
+                last = np.minimum(first + LONGEST_PHRASE, np.repeat(ends, pieces)) - 1
+                rows = np.searchsorted(offsets, at[first], side="right") - 1
+                raw, taken = data.tobytes(), pa.array(rows, pa.int64())
+                phrases = [raw[start:end] for start, end in zip(at[first].tolist(), (at[last] + LENGTH).tolist())]
                 yield pa.RecordBatch.from_arrays([
-                    keys.take(taken), prints.take(taken), pa.array(starts, pa.int64()), pa.array(phrases, pa.binary()),
-                    pa.array(np.array(triggers, np.uint64).view(np.int64))], names=["doc_id", "print", "start", "phrase", "trigger"])
+                    part.column("doc_id").take(taken), part.column("print").take(taken), pa.array(at[first] - offsets[rows]),
+                    pa.array(phrases, pa.binary()), pa.array(trigger[first].view(np.int64))],
+                    names=["doc_id", "print", "start", "phrase", "trigger"])
 
     return texts.mapInArrow(parse, "doc_id long, print long, start long, phrase binary, trigger long")
 
