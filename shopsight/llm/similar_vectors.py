@@ -1,8 +1,8 @@
 """Near-duplicate vectors, found with spherical-cap filters.
 
-A filter is a direction; a vector joins it if the two are close enough, that is, if the
-vector lies in the cap around it. Close vectors share a filter with high probability, others
-rarely do. Directions are products of two short random codes, one for each half of the
+A filter is a direction; a vector joins all filters in a cap around itself. The cap is as wide
+as its few closest directions need, so every vector has equally many filters, whatever its
+length. Close vectors share a filter with high probability, others rarely do. Directions are products of two short random codes, one for each half of the
 turned vector, so the filters of a vector are listed from two small tables instead of
 comparing it with every direction. Vectors that share a filter are compared exactly.
 """
@@ -22,9 +22,9 @@ from shopsight.llm.scratch import written
 from shopsight.sources.tables import load_table
 
 CODE_WORDS = 256  # in each half; a turn has the square of it as directions
+WORDS_PER_COMPONENT = 4  # short vectors have fewer directions, or close ones would share none
 TURNS = 4
-CAP = 3.6  # standard deviations from a right angle; about one direction in 6000 is that close to a vector
-WIDEST_CAP = 0.75  # cosine for short vectors, where CAP can't be reached
+CLOSEST = 6  # directions in a vector's cap, in each turn
 
 
 @functools.lru_cache(maxsize=64)
@@ -34,28 +34,31 @@ def turn_codes(size: int, turn: int) -> tuple[np.ndarray, np.ndarray]:
     rotation, _ = np.linalg.qr(rng.normal(size=(size, size)))
     codes = []
     for rows in (rotation[: size - size // 2], rotation[size - size // 2:]):
-        words = rng.normal(size=(CODE_WORDS, len(rows)))
+        words = rng.normal(size=(min(CODE_WORDS, WORDS_PER_COMPONENT * size), len(rows)))
         words /= np.maximum(np.linalg.norm(words, axis=1, keepdims=True), 1e-12)
         codes.append(words @ rows / np.sqrt(2))
     return codes[0], codes[1]
 
 
-def cap_filters(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Row numbers and filter numbers of all caps that hold the unit ``vectors``."""
-    size = vectors.shape[1]
-    limit = min(CAP / np.sqrt(size), WIDEST_CAP)
-    rows, filters = [], []
+def _closest_words(scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers and scores of the best ``CLOSEST`` columns of each row, best first."""
+    words = np.argpartition(-scores, min(CLOSEST, scores.shape[1]) - 1, axis=1)[:, :CLOSEST]
+    found = np.take_along_axis(scores, words, 1)
+    order = np.argsort(-found, axis=1, kind="stable")
+    return np.take_along_axis(words, order, 1), np.take_along_axis(found, order, 1)
+
+
+def cap_filters(vectors: np.ndarray) -> np.ndarray:
+    """The filters of each unit vector, one row for each."""
+    filters = []
     for turn in range(TURNS):
-        first, second = turn_codes(size, turn)
-        left, right = vectors @ first.T, vectors @ second.T
-        # Only words that reach the limit together with the other half's best one can be part of a filter.
-        row, a = np.nonzero(left + right.max(axis=1, keepdims=True) >= limit)
-        for begin in range(0, len(row), 4096):
-            r, w = row[begin:begin + 4096], a[begin:begin + 4096]
-            at, b = np.nonzero(left[r, w][:, None] + right[r] >= limit)
-            rows.append(r[at])
-            filters.append((turn * CODE_WORDS + w[at]) * CODE_WORDS + b)
-    return np.concatenate(rows), np.concatenate(filters)
+        first, second = turn_codes(vectors.shape[1], turn)
+        (a, left), (b, right) = _closest_words(vectors @ first.T), _closest_words(vectors @ second.T)
+        # A direction made of the i-th and the j-th best word has i * j - 1 better ones at least.
+        i, j = np.array([(i, j) for i in range(a.shape[1]) for j in range(b.shape[1]) if (i + 1) * (j + 1) <= CLOSEST]).T
+        best = np.argsort(-(left[:, i] + right[:, j]), axis=1, kind="stable")[:, :CLOSEST]
+        filters.append(np.take_along_axis((turn * CODE_WORDS + a[:, i]) * CODE_WORDS + b[:, j], best, 1))
+    return np.concatenate(filters, axis=1)
 
 
 def _unit(vectors: pd.Series) -> np.ndarray:
@@ -73,9 +76,7 @@ def filters_of(vectors: pd.Series) -> pd.Series:
         chosen = np.flatnonzero(sizes == size)
         for begin in range(0, len(chosen), 1024):
             at = chosen[begin:begin + 1024]
-            rows, filters = cap_filters(_unit(vectors.iloc[at]))
-            order = np.argsort(rows, kind="stable")
-            for place, found in zip(at, np.split(filters[order] + (int(size) << 32), np.cumsum(np.bincount(rows, minlength=len(at)))[:-1])):
+            for place, found in zip(at, cap_filters(_unit(vectors.iloc[at])) + (int(size) << 32)):
                 out[place] = found
     return pd.Series(out)
 

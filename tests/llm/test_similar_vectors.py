@@ -5,7 +5,18 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from shopsight.llm.similar_vectors import similar_vectors
+from shopsight.llm.similar_vectors import cap_filters, similar_vectors
+
+
+@pytest.mark.parametrize("size", [2, 3, 4, 8, 16, 24, 32, 48, 64, 384])
+def test_vectors_just_close_enough_share_a_filter(size):
+    rng = np.random.default_rng(size)
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    one, away = unit(rng.normal(size=(1000, size))), rng.normal(size=(1000, size))
+    away = unit(away - (away * one).sum(axis=1, keepdims=True) * one)
+    other = 0.931 * one + np.sqrt(1 - 0.931 ** 2) * away
+    shared = [bool(set(a) & set(b)) for a, b in zip(cap_filters(one).tolist(), cap_filters(other).tolist())]
+    assert np.mean(shared) >= (0.9 if size == 3 else 0.99)
 
 
 @pytest.mark.parametrize("size", [8, 64])
