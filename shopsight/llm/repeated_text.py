@@ -246,13 +246,14 @@ def without_repeats(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFram
                        .filter("low < high").select("trigger"), "repeated")
     # A document's list is no longer than its text.
     shared = written(triggers.join(repeated, "trigger").groupBy("doc_id").agg(F.collect_set("trigger").alias("shared")), "triggers")
-    parse = written(_phrases(named.join(shared, "doc_id")).withColumn("id", F.xxhash64("phrase")), "parse")
+    parse = written(_phrases(named.join(shared, "doc_id")), "parse")
 
-    dictionary = written(parse.groupBy("trigger", "id", "phrase").agg(F.min("doc_id").alias("first")), "dictionary")
-    searched = written(_search(dictionary, block_bytes), "searched")
+    phrase_id = F.xxhash64("phrase").alias("id")  # told apart within a trigger only
+    dictionary = written(parse.groupBy("trigger", "phrase").agg(F.min("doc_id").alias("first")), "dictionary")
+    searched = written(_search(dictionary.withColumn("id", phrase_id), block_bytes), "searched")
     ranges = searched.filter("phrase is null").drop("phrase").union(_search_large(searched.filter("phrase is not null")))
 
-    runs = written(parse.select("doc_id", "print", "start", "trigger", "id").join(ranges, ["trigger", "id"]).filter("earliest < doc_id")
+    runs = written(parse.select("doc_id", "print", "start", "trigger", phrase_id).join(ranges, ["trigger", "id"]).filter("earliest < doc_id")
                    .groupBy("doc_id", "print").agg(F.collect_list(F.struct(
                        (F.col("start") + F.col("low")).alias("start"),
                        (F.col("start") + F.col("high") - 1 + LENGTH).alias("end"))).alias("runs")), "runs")
