@@ -197,17 +197,15 @@ def held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
 
 
-def unknown_limit(examples: DataFrame, network: ByteNetwork, language: str = "lang", rows: int = 20000) -> float:
+def unknown_limit(examples: DataFrame, network: ByteNetwork, language: str = "lang") -> float:
     """The score from which on a text found ``und`` is in no known language.
 
-    It is at least 0.95, and so high that of about ``rows`` labelled examples not one in a
-    thousand lies above. The examples should not be those of the training. Without any, nothing lies above.
+    It is at least 0.95, and so high that of all labelled examples not one in a thousand
+    lies above. The examples should not be those of the training. Without any, nothing lies above.
     """
     labelled = examples.filter(F.col(language).isNotNull())
-    share = rows / max(1, labelled.count())
-    some = labelled.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < F.lit(1 << 30) * share)
     unknown = F.when(F.col("lang_pred") == UNDETERMINED, F.col("score")).otherwise(0.0)
-    limit = identified(some, network).agg(F.percentile(unknown, F.lit(0.999))).first()[0]
+    limit = identified(labelled, network).agg(F.percentile(unknown, F.lit(0.999))).first()[0]
     return 1.0 if limit is None else max(0.95, limit)
 
 

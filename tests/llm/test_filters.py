@@ -4,6 +4,10 @@ from __future__ import annotations
 
 import random
 
+import pytest
+from pyspark.sql import functions as F
+
+from shopsight.llm import language
 from shopsight.llm.contamination import contained_items
 from shopsight.llm.language import document_languages, identified, train
 from shopsight.sources.tables import load_table
@@ -63,3 +67,14 @@ def test_odd_texts_and_tables(spark):
     nothing = spark.createDataFrame([], "doc_id long, text string, lang string")
     assert identified(nothing, train(nothing)).collect() == []
     assert contained_items(nothing, spark.createDataFrame([], "item_id long, text string")).collect() == []
+
+
+def test_the_limit_for_unknown_text_heeds_every_labelled_document(spark, monkeypatch):
+    """Texts wrongly found unknown raise the limit, wherever the hashes of their ids fall."""
+    monkeypatch.setattr(language, "identified", lambda docs, network: docs)
+    rare = (F.col("doc_id") < 200) & (
+        F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) >= F.lit(1 << 29))
+    judged = spark.range(40_000).select(F.col("id").alias("doc_id"), F.lit("en").alias("lang")).withColumns(
+        {"lang_pred": F.when(rare, "und").otherwise("en"), "score": F.lit(0.99)})
+    assert judged.filter("lang_pred = 'und'").count() > 41
+    assert language.unknown_limit(judged, None) == pytest.approx(0.99)
