@@ -18,7 +18,8 @@ def start_review_classification(spark: SparkSession, raw_uri: str, clean_uri: st
     names starting with ``_`` or ``.``; its checkpointed log guarantees that
     every object is processed once, and the Parquet sink commits each batch
     exactly once. Objects in sub-folders are read too, and a record with the
-    wrong number of fields stops the job instead of being cut or padded.
+    wrong number of fields stops the job instead of being cut or padded. Each batch
+    has a fixed cost, so let it take many objects (``files_per_trigger``) where they are small.
     """
     raw = (spark.readStream.schema("cid string, review_str string").options(**TEXT_CSV_OPTIONS)
            .option("recursiveFileLookup", "true").option("mode", "FAILFAST")
