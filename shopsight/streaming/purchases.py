@@ -86,7 +86,7 @@ def _daily_batch(out_uri: str, order_col: str, max_lag_seconds: int, block_rows:
 
 def start_daily_spend(spark: SparkSession, source_uri: str, out_uri: str, checkpoint_uri: str,
                       order_col: str = "arrival", max_lag_seconds: int = 172_800,
-                      files_per_trigger: int = 1, available_now: bool = True, block_rows: int = 1_000_000):
+                      files_per_trigger: int = 1, available_now: bool = True, block_rows: int = 100_000):
     """Daily spend by invoice time over a purchase stream, diverting lines that arrive too late.
 
     A line is late when its invoice time is more than ``max_lag_seconds``
