@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from shopsight.functions.money import parse_invoice_date, spend_bin
 from shopsight.operators.metrics import behaviour_metrics, purchase_review_pairs
 from shopsight.operators.reports import average_spend, spending_distribution
+from shopsight.sinks import files
 from shopsight.sinks.files import write_csv
 from shopsight.sinks.warehouse import create_metrics_table, insert_if_absent, read_metrics_table
 from shopsight.sources.files import read_text_csv
@@ -113,3 +114,11 @@ def test_insert_if_absent_first_write_wins(spark, tmp_path):
         insert_if_absent(spark, batch.unionByName(batch), uri, "run-3")
     with pytest.raises(ValueError):
         insert_if_absent(spark, spark.createDataFrame([(None, None, 0, 0)], schema), uri, "run-4")
+
+
+def test_csv_files_hold_a_bounded_number_of_records(spark, scratch, monkeypatch):
+    """One task reads a whole CSV file, so a large partition is written as several files."""
+    monkeypatch.setattr(files, "RECORDS_PER_FILE", 30)
+    write_csv(spark.range(0, 100, 1, 1), f"{scratch}/many")
+    back = spark.read.option("header", "true").csv(f"{scratch}/many")
+    assert back.count() == 100 and len(back.inputFiles()) == 4
