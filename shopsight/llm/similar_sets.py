@@ -9,6 +9,7 @@ Sets whose leading shingles are nearly all their own have no partner and get no
 Sets that share a signature are candidates. Equal sets count once. Candidates are
 compared exactly, first with one typical set of their signature, and after that only
 across groups not linked yet, so a large group of copies never meets itself in pairs.
+Those last pairs must pass finer marks first, and few of them are made more than once.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ from shopsight.sources.tables import load_table
 
 BAND_GROWTH = 1.5
 MARKS = 8
+FINER_MARKS = 32
+FIRST_SIGNATURES = 16
 WORD_BITS = 17  # a bitmap of wanted keys has 2 ** 17 words of 64 bits
 SETS_AT_ONCE = 256
 
@@ -126,6 +129,12 @@ def _leading(texts: DataFrame, width: int, percent: int) -> DataFrame:
     return texts.mapInArrow(lead, "set_id long, shingle long")
 
 
+def _flat(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles of all sets in one array, and where each set starts."""
+    offsets = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False))]).astype(np.int64)
+    return lists.flatten().to_numpy().view(np.uint64), offsets
+
+
 def _signed(sets: DataFrame, percent: int) -> DataFrame:
     """``set_id`` and each ``signature`` of every set."""
 
@@ -133,9 +142,7 @@ def _signed(sets: DataFrame, percent: int) -> DataFrame:
         for batch in batches:
             for start in range(0, batch.num_rows, SETS_AT_ONCE):
                 part = batch.slice(start, SETS_AT_ONCE)
-                lists = part.column("shingles")
-                offsets = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False))]).astype(np.int64)
-                signatures, counts = part_signatures(lists.flatten().to_numpy().view(np.uint64), offsets, percent)
+                signatures, counts = part_signatures(*_flat(part.column("shingles")), percent)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.repeat(part.column("set_id").to_numpy(), counts)), pa.array(signatures.view(np.int64))],
                     names=["set_id", "signature"])
@@ -143,16 +150,16 @@ def _signed(sets: DataFrame, percent: int) -> DataFrame:
     return sets.select("set_id", "shingles").mapInArrow(sign, "set_id long, signature long")
 
 
-def parity_marks(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """For each set, whether each of ``64 * MARKS`` cells of the domain holds an odd number of its shingles.
+def parity_marks(shingles: np.ndarray, offsets: np.ndarray, words: int = MARKS) -> np.ndarray:
+    """For each set, whether each of ``64 * words`` cells of the domain holds an odd number of its shingles.
 
     Each difference between two sets changes one cell, so sets differ in as many shingles as cells at least.
     """
-    cells = 64 * MARKS
+    cells = 64 * words
     owner = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
     at = owner * cells + (shingles >> np.uint64(23)).astype(np.int64) % cells
     odd = np.bincount(at, minlength=(len(offsets) - 1) * cells).astype(np.uint8) & 1
-    return np.packbits(odd).view(np.int64).reshape(-1, MARKS)
+    return np.packbits(odd).view(np.int64).reshape(-1, words)
 
 
 def _shingle_sets(texts: DataFrame, width: int) -> DataFrame:
@@ -183,6 +190,28 @@ def _likely(rows: DataFrame, wanted: DataFrame, keys: list[str]) -> DataFrame:
             .filter(F.col("bits").bitwiseAND(bit) != 0).select(rows.columns))
 
 
+def _finer_marks(sets: DataFrame) -> DataFrame:
+    """``set_id`` and ``finer`` parity marks, over more cells, for every set."""
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, SETS_AT_ONCE):
+                part = batch.slice(start, SETS_AT_ONCE)
+                marks = parity_marks(*_flat(part.column("shingles")), FINER_MARKS)
+                yield pa.RecordBatch.from_arrays([part.column("set_id"), pa.array(list(marks), pa.list_(pa.int64()))],
+                                                 names=["set_id", "finer"])
+
+    return sets.select("set_id", "shingles").mapInArrow(mark, "set_id long, finer array<long>")
+
+
+def _unsettled(grouped: DataFrame, sets: DataFrame) -> DataFrame:
+    """The rows of signatures that several groups have, with the ``finer`` marks and the ``first`` signatures of each set."""
+    several = grouped.groupBy("signature").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low != high")
+    rows = written(grouped.join(several.select("signature"), "signature"), "unsettled")
+    first = rows.groupBy("set_id").agg(F.slice(F.array_sort(F.collect_list("signature")), 1, FIRST_SIGNATURES).alias("first"))
+    return rows.join(written(first.join(_finer_marks(_likely(sets, rows, ["set_id"])), "set_id"), "finer"), "set_id")
+
+
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` whose sets are similar enough, by exact comparison."""
     pairs = written(pairs, "pairs")
@@ -229,9 +258,11 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     members = written(members.join(facts, "set_id"), "members")
 
     links = None
-    names = ("set_id", "size", "own", "group", "marks")
+    names = ["set_id", "size", "own", "group", "marks"]
     grouped = members.withColumn("group", F.col("set_id"))
     for everyone in (False, False, True):
+        if everyone:
+            grouped, names = _unsettled(grouped, sets), [*names, "finer", "first"]
         left = grouped.select("signature", *(F.col(x).alias(f"{x}_a") for x in names))
         if everyone:
             right = left.select("signature", *(F.col(f"{x}_a").alias(f"{x}_b") for x in names))
@@ -243,11 +274,17 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
         both = F.least(F.col("size_a") - F.col("own_a"), F.col("size_b") - F.col("own_b"))
         union = F.greatest(F.col("size_a") + F.col("own_b"), F.col("size_b") + F.col("own_a"))
         apart = sum((F.bit_count(F.col("marks_a")[i].bitwiseXOR(F.col("marks_b")[i])) for i in range(MARKS)), F.lit(0))
+        most = (100 - percent) * (F.col("size_a") + F.col("size_b"))
         near = left.join(right, "signature").filter(
             (F.col("group_a") != F.col("group_b")) & (100 * both >= percent * union)
-            & ((100 + percent) * apart <= (100 - percent) * (F.col("size_a") + F.col("size_b"))))
+            & ((100 + percent) * apart <= most))
         if everyone:
-            near = near.filter("set_id_a < set_id_b")
+            # The smallest signature that two sets share always gives their pair; most later ones would repeat it.
+            earlier = F.array_min(F.array_intersect("first_a", "first_b")) < F.col("signature")
+            changed = F.zip_with("finer_a", "finer_b", lambda a, b: F.bit_count(a.bitwiseXOR(b)))
+            apart = F.aggregate(changed, F.lit(0), lambda total, n: total + n)
+            near = near.filter((F.col("set_id_a") < F.col("set_id_b")) & ((100 + percent) * apart <= most)
+                               & ~F.coalesce(earlier, F.lit(False)))
         pairs = near.groupBy(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b")).agg(F.count("*").alias("n"))
         if not everyone:
             pairs = pairs.groupBy("a").agg(F.max_by("b", F.struct("n", "b")).alias("b"))

@@ -7,6 +7,7 @@ import re
 
 import pytest
 
+from shopsight.llm import similar_sets
 from shopsight.llm.similar_sets import similar_groups
 
 
@@ -67,3 +68,18 @@ def test_odd_tables(spark):
     rows = [(None, "a b c"), (4, "a b c"), (4, "a b c"), (7, None)]
     found = sorted((r.doc_id or -1, r.component_id) for r in similar_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect())
     assert found == [(-1, 4), (4, 4), (4, 4), (7, 7)]
+
+
+def test_few_pairs_just_under_the_threshold_are_compared_exactly(spark, monkeypatch):
+    rng = random.Random(5)
+    rows = [(i, " ".join(f"w{at}{rng.choice('ab') if at < 160 else ''}" for at in range(600))) for i in range(40)]
+    compared, exactly = [], similar_sets._similar
+
+    def counted(pairs, sets, percent):
+        compared.append(pairs.count())
+        return exactly(pairs, sets, percent)
+
+    monkeypatch.setattr(similar_sets, "_similar", counted)
+    found = similar_groups(spark.createDataFrame(rows, "doc_id long, text string"), 1, 80).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == all_pairs(rows, 1, 80)
+    assert compared[-1] < 40 * 39 / 2 / 4
